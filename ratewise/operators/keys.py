@@ -1,7 +1,8 @@
 """Surrogate keys: consecutive numbers in a sort order, computed in parallel.
 
-A window ``row_number()`` without ``partitionBy`` would move every row into
-one task.  Instead rows are range-partitioned on the sort order and sorted
+A window ``row_number()`` without ``partitionBy`` moves every row into one
+task, so it is used only when Catalyst's size estimate of the input proves it
+small.  Otherwise rows are range-partitioned on the sort order and sorted
 within partitions; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, row
 index in the lower 33 bits).  Per-partition counts (one number per
@@ -13,12 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import estimated_bytes
 from ratewise.sources.tables import shared_root
 
 _ROW_BITS = 33
+# Inputs estimated at or below this size are numbered in one ordered task.
+SINGLE_TASK_BYTES = 16 * 1024 * 1024
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], start: Column | int,
@@ -29,9 +33,12 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], start: Column | in
     ``start`` is an integer, or a one-value column such as a scalar subquery.
     """
     spark: SparkSession = df.sparkSession
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    base = F.lit(start).cast("long") if isinstance(start, int) else start.cast("long")
+    if partitions is None and estimated_bytes(df) <= SINGLE_TASK_BYTES:
+        return df.withColumn(name, base + F.row_number().over(Window.orderBy(*order_cols)))
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     tagged = (df.repartitionByRange(n, *order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_pid", F.spark_partition_id())
@@ -44,7 +51,6 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], start: Column | in
         offsets.append((pid, running))
         running += cnt
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
-    base = F.lit(start).cast("long") if isinstance(start, int) else start.cast("long")
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
     return (tagged.join(F.broadcast(offset_df), "_pid")
                   .withColumn(name, base + F.col("_off") + within + 1)

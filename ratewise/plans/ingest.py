@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +26,18 @@ DEFAULT_LOAD_TIME = datetime(2027, 1, 2, 6, 0, 0, tzinfo=timezone.utc)
 RAW_KEY = ["rate_date", "char_code"]
 
 
-def parsed_items(docs: DataFrame) -> DataFrame:
-    """Every item of every well-formed fetched document, with a validity flag."""
-    items = document_items(parse_documents(docs))
+def parsed_items(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Every item of every well-formed fetched document, with a validity flag.
+
+    ``parsed`` may carry ``parse_documents(docs)`` already computed.
+    """
+    items = document_items(parsed if parsed is not None else parse_documents(docs))
     return items.withColumn("valid", F.size(item_reasons()) == 0)
 
 
-def rejections(docs: DataFrame) -> DataFrame:
+def rejections(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per refused document and distinct reason."""
-    parsed = parse_documents(docs)
+    parsed = parsed if parsed is not None else parse_documents(docs)
     doc_level = parsed.where(~F.col("fetch_ok") | F.col("malformed")).select(
         "doc_id", "rate_date", "requested_at",
         F.when(~F.col("fetch_ok"), F.lit("fetch_failed")).otherwise(F.lit("malformed")).alias("reason"))
@@ -43,9 +47,9 @@ def rejections(docs: DataFrame) -> DataFrame:
     return doc_level.unionByName(item_level)
 
 
-def accepted_items(docs: DataFrame) -> DataFrame:
+def accepted_items(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Items of the documents the ingest loads (all items valid, fetched, well-formed)."""
-    items = parsed_items(docs)
+    items = parsed_items(docs, parsed)
     bad_docs = items.where(~F.col("valid")).select("doc_id").distinct()
     return items.join(bad_docs, "doc_id", "left_anti")
 
@@ -57,9 +61,10 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
     return parsed.select("doc_id", "rate_date", "requested_at").join(bad_docs, "doc_id", "left_anti")
 
 
-def raw_updates(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def raw_updates(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME,
+                parsed: DataFrame | None = None) -> DataFrame:
     """The row each key receives from ``docs``: the last item of the last document."""
-    items = accepted_items(docs)
+    items = accepted_items(docs, parsed)
     winners = latest_per_key(
         items.select(*RAW_KEY, "num_code", "nominal", "name", "value", "requested_at", "doc_id", "item_pos"),
         RAW_KEY, ["requested_at", "doc_id", "item_pos"])
@@ -70,22 +75,30 @@ def raw_updates(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame
 def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Upsert ``docs`` into the stored raw table; returns the table as stored.
 
-    Refused documents are written aside with their reasons.  Only months the
-    documents touch are rewritten.  Running the same documents again with
-    the same ``now`` leaves the table unchanged.
+    Documents are decoded and parsed once.  Refused documents are written
+    aside with their reasons.  Only months the documents touch are
+    rewritten.  Running the same documents again with the same ``now``
+    leaves the table unchanged.
     """
-    (rejections(docs).write.mode("overwrite")
-        .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}"))
-    updates = raw_updates(docs, now).withColumn("_new", F.lit(1)).withColumn(
-        PARTITION_COLUMN, month_of(F.col("rate_date")))
-    touched = updates.select(PARTITION_COLUMN).distinct()
-    existing = (store.read("raw", keep_partition=True)
-                .join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-                .withColumn("_new", F.lit(0)))
-    merged = latest_per_key(existing.unionByName(updates), RAW_KEY + [PARTITION_COLUMN], ["_new"])
-    staged = store.stage_copy(merged.drop("_new"), "raw")
-    store.publish_partitions(staged, "raw")
-    return store.read("raw")
+    parsed = parse_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rejections(docs, parsed).write.mode("overwrite")
+            .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}"))
+        updates = raw_updates(docs, now, parsed).withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
+        if not store.exists("raw"):
+            store.publish_partitions(updates, "raw")
+            return store.read("raw")
+        touched = updates.select(PARTITION_COLUMN).distinct()
+        existing = (store.read("raw", keep_partition=True)
+                    .join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
+                    .withColumn("_new", F.lit(0)))
+        merged = latest_per_key(existing.unionByName(updates.withColumn("_new", F.lit(1))),
+                                RAW_KEY + [PARTITION_COLUMN], ["_new"])
+        staged = store.stage_copy(merged.drop("_new"), "raw")
+        store.publish_partitions(staged, "raw", cluster=False)
+        return store.read("raw")
+    finally:
+        parsed.unpersist()
 
 
 def raw_from_documents(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

@@ -9,6 +9,7 @@ the feed, replays included, gives the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,18 @@ def stage_from_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events.select(*STAGE_COLUMNS), STAGE_KEY, ["seq"])
 
 
+def _valid(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("has_after") & F.col("reason").isNull())
+
+
+def _rejected(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("has_after") & F.col("reason").isNotNull())
+            .select("partition", "offset", "seq", "key_date", "key_code", "reason"))
+
+
 def stage_from_feed(feed: DataFrame) -> DataFrame:
     """The stage that replicating all of ``feed`` produces, as one batch plan."""
-    return stage_from_events(feedlib.valid_upserts(feed))
+    return stage_from_events(_valid(feedlib.classified_events(feed)))
 
 
 def stage_as_of(feed: DataFrame, as_of: Column | str) -> DataFrame:
@@ -38,30 +48,37 @@ def stage_as_of(feed: DataFrame, as_of: Column | str) -> DataFrame:
 
 def rejected_events(feed: DataFrame) -> DataFrame:
     """Rate-table upsert events the stage cannot take, with the broken rule."""
-    return (feedlib.classified_events(feed)
-            .where(F.col("has_after") & F.col("reason").isNotNull())
-            .select("partition", "offset", "seq", "key_date", "key_code", "reason"))
+    return _rejected(feedlib.classified_events(feed))
 
 
 def upsert_stage(store: TableStore, feed_batch: DataFrame, batch_id: int | None = None) -> None:
     """Merge one batch of feed records into the stored stage table.
 
-    Only the months the batch touches are read and rewritten.  The merge is
-    idempotent: re-running a batch, or replaying older records, leaves the
-    table unchanged because the highest ``seq`` always wins.
+    The batch is decoded once and kept for its two uses (setting aside bad
+    events, merging good ones).  Only the months the batch touches are read
+    and rewritten.  The merge is idempotent: re-running a batch, or
+    replaying older records, leaves the table unchanged because the highest
+    ``seq`` always wins.
     """
-    if batch_id is not None:
-        (rejected_events(feed_batch).write.mode("overwrite")
-            .parquet(f"{store.root}/stage_rejects/batch={batch_id}"))
-    winners = stage_from_feed(feed_batch).withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
-    touched = winners.select(PARTITION_COLUMN).distinct()
-    existing = store.read("stage", keep_partition=True)
-    # Months are bounded by the calendar (12 a year), so broadcasting them is safe;
-    # the semi join lets the scan prune untouched month folders.
-    existing_touched = existing.join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-    merged = latest_per_key(existing_touched.unionByName(winners), STAGE_KEY + [PARTITION_COLUMN], ["seq"])
-    staged = store.stage_copy(merged, "stage")
-    store.publish_partitions(staged, "stage")
+    classified = feedlib.classified_events(feed_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects_path = f"{store.root}/stage_rejects/batch={batch_id if batch_id is not None else 'adhoc'}"
+        _rejected(classified).write.mode("overwrite").parquet(rejects_path)
+        winners = (stage_from_events(_valid(classified))
+                   .withColumn(PARTITION_COLUMN, month_of(F.col("rate_date"))))
+        if not store.exists("stage"):
+            store.publish_partitions(winners, "stage")
+            return
+        touched = winners.select(PARTITION_COLUMN).distinct()
+        existing = store.read("stage", keep_partition=True)
+        # Months are bounded by the calendar (12 a year), so broadcasting them is safe;
+        # the semi join lets the scan prune untouched month folders.
+        existing_touched = existing.join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
+        merged = latest_per_key(existing_touched.unionByName(winners), STAGE_KEY + [PARTITION_COLUMN], ["seq"])
+        staged = store.stage_copy(merged, "stage")
+        store.publish_partitions(staged, "stage", cluster=False)
+    finally:
+        classified.unpersist()
 
 
 def load_landing(store: TableStore) -> DataFrame:

@@ -63,6 +63,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Cluster rows by month before a partitioned write.
+
+    A rebalance rather than a plain repartition: adaptive execution merges
+    small months into one writer and splits a large month over several, so
+    files stay few and sized near the advisory partition size.
+    """
+    return df.hint("rebalance", PARTITION_COLUMN)
+
+
 class TableStore:
     """Named Parquet tables under one root folder.
 
@@ -148,14 +158,17 @@ class TableStore:
         """
         path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._write(df, path, name, "overwrite")
-        if name in self.PARTITIONED and PARTITION_COLUMN in df.columns:
-            return self.spark.read.schema(df.schema).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def publish_partitions(self, merged: DataFrame, name: str) -> None:
-        """Replace only the months present in ``merged`` (dynamic overwrite)."""
+    def publish_partitions(self, merged: DataFrame, name: str, cluster: bool = True) -> None:
+        """Replace only the months present in ``merged`` (dynamic overwrite).
+
+        ``cluster=False`` skips re-clustering input already written by month.
+        """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema(name).fields]
         out = merged.select(*cols, F.col(PARTITION_COLUMN).cast("int"))
+        if cluster:
+            out = _by_month(out)
         (out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
@@ -166,6 +179,7 @@ class TableStore:
         if name in self.PARTITIONED:
             if PARTITION_COLUMN not in df.columns:
                 writer_df = df.withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
+            writer_df = _by_month(writer_df)
             (writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
                 .partitionBy(PARTITION_COLUMN).parquet(path))
         else:
