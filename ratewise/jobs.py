@@ -229,7 +229,8 @@ def late_feed_events(spark: SparkSession, sf_dir: str, min_days: int = 30) -> Da
         ["rate_date", "char_code", "seq"])
     by_seq = Window.partitionBy("rate_date", "char_code").orderBy("seq")
     prev = versions.withColumn("prev_value", F.lag("value").over(by_seq)).drop("value")
-    days_late = F.datediff(F.to_date(F.col("broker_ts")), F.col("rate_date"))
+    broker_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_ts")) / 86400).cast("int"))
+    days_late = F.datediff(broker_day, F.col("rate_date"))
     late = distinct_events.withColumn("days_late", days_late.cast("int")).where(F.col("days_late") >= min_days)
     return (late.join(prev, ["rate_date", "char_code", "seq"], "left")
             .select("partition", "offset", "seq", "rate_date", "char_code", "days_late",

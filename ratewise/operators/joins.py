@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+UNKNOWN_SIZE = 2**63 - 1
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, taken from file sizes; runs no job."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
+    """Catalyst's size estimate of a plan, taken from file sizes; runs no job.
+
+    When the estimate cannot be read (for example over Spark Connect) the
+    size counts as unknown, i.e. large.
+    """
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return UNKNOWN_SIZE
 
 
 def maybe_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -14,11 +14,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     matter arrive in many splits and pass through untouched, so this never
     adds a shuffle at scale.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        return df
+    return df.repartition(target) if narrow else df
 
 
 def fence(df: DataFrame) -> DataFrame:

@@ -27,17 +27,24 @@ class TableSpec:
 
 
 def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per (rule, column, key text) the rows of ``df`` break."""
-    parts = []
+    """One row per (rule, column, key text) the rows of ``df`` break.
+
+    Row rules (NULLs, lengths) are checked in one pass; each key or unique
+    column set costs one aggregation.
+    """
     key_text = (F.to_json(F.struct(*[F.col(k) for k in spec.key])) if spec.key
                 else F.lit(None).cast("string"))
-    for c in spec.not_null:
-        parts.append(df.where(F.col(c).isNull())
-                     .select(F.lit("null").alias("rule"), F.lit(c).alias("column"), key_text.alias("key")))
-    for c, n in spec.max_length.items():
-        parts.append(df.where(F.char_length(F.col(c)) > n)
-                     .select(F.lit("too_long").alias("rule"), F.lit(c).alias("column"), key_text.alias("key")))
-    for cols in ([spec.key] if spec.key else []) + [list(u) for u in spec.unique]:
+    row_checks = ([F.when(F.col(c).isNull(), F.struct(F.lit("null").alias("rule"), F.lit(c).alias("column")))
+                   for c in spec.not_null]
+                  + [F.when(F.char_length(F.col(c)) > n, F.struct(F.lit("too_long").alias("rule"),
+                                                                  F.lit(c).alias("column")))
+                     for c, n in spec.max_length.items()])
+    parts = []
+    if row_checks:
+        broken = F.filter(F.array(*row_checks), lambda v: v.isNotNull())
+        parts.append(df.select(F.explode(broken).alias("v"), key_text.alias("key"))
+                     .select("v.rule", "v.column", "key"))
+    for cols in ([list(spec.key)] if spec.key else []) + [list(u) for u in spec.unique]:
         dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         parts.append(dup.select(F.lit("duplicate").alias("rule"), F.lit(",".join(cols)).alias("column"),
                                 F.to_json(F.struct(*[F.col(c) for c in cols])).alias("key")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ from ratewise.sources.tables import TableStore
 from ratewise.streaming.replicate import replicate_feed
 
 
+def _checked_write(write, df: DataFrame, spec: Q.TableSpec) -> DataFrame:
+    """Compute ``df`` once, check it against ``spec``, then write it with ``write``."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        Q.require_valid(kept, spec)
+        return write(kept)
+    finally:
+        kept.unpersist()
+
+
 class RateWarehouse:
     def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
         """``paths`` places named tables elsewhere, e.g. a stage held in another store."""
@@ -74,7 +85,9 @@ class RateWarehouse:
     def build_dim_date(self) -> DataFrame:
         self.store.ensure("dim_date")
         new = star.build_dim_date(self.store.read("landing"), self.store.read("dim_date"))
-        return self.store.overwrite_via_staging(Q.require_valid(new, Q.DIM_DATE_SPEC), "dim_date")
+        staged = self.store.stage_copy(new, "dim_date")
+        Q.require_valid(staged, Q.DIM_DATE_SPEC)
+        return self.store.overwrite(staged, "dim_date")
 
     def build_dim_currency(self, key_order: tuple[str, ...] = ("char_code",)) -> DataFrame:
         self.store.ensure("dim_currency")
@@ -85,7 +98,7 @@ class RateWarehouse:
 
     def build_fact(self) -> DataFrame:
         fact = star.build_fact(self.store.read("landing"), self.store.read("dim_currency"))
-        return self.store.overwrite(Q.require_valid(fact, Q.FACT_SPEC), "fact")
+        return _checked_write(lambda df: self.store.overwrite(df, "fact"), fact, Q.FACT_SPEC)
 
     def build_wide_fact(self) -> DataFrame:
         wide = star.build_wide_fact(self.store.read("landing"), self.store.read("dim_currency"))
@@ -97,7 +110,7 @@ class RateWarehouse:
     def build_mart(self) -> DataFrame:
         mart = M.build_mart(self.store.read("fact"), self.store.read("dim_date"),
                             self.store.read("dim_currency"))
-        return self.store.overwrite(Q.require_valid(mart, Q.MART_SPEC), "mart")
+        return _checked_write(lambda df: self.store.overwrite(df, "mart"), mart, Q.MART_SPEC)
 
     def append_alerts(self, rule: A.AlertRule = A.RULE_AS_WRITTEN, now: datetime = A.DEFAULT_ALERT_TIME,
                       source_system: str = "spark", skip_existing: bool = False,

@@ -97,3 +97,14 @@ def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("55.123450"),), (Decimal("-55.123450"),)], "v decimal(18,6)")
     assert [r[0] for r in df.select(F.col("v").cast("decimal(18,4)")).collect()] == [
         Decimal("55.1235"), Decimal("-55.1235")]
+
+
+def test_ensure_creates_missing_table_and_keeps_rows(spark, tmp_path):
+    wh = RateWarehouse(spark, str(tmp_path / "wh"))
+    assert wh.store.ensure("alerts") is True
+    assert wh.table("alerts").count() == 0 and wh.table("alerts").columns == [f.name for f in S.ALERTS.fields]
+    row = (1, dt.datetime(2025, 7, 5), dt.date(2025, 7, 4), "CNY", Decimal("33.0000"), Decimal("11.0000"),
+           Decimal("22.0000"), Decimal("2.0000"), "DAILY_FX_MOVE_2PCT", "text", "spark", dt.datetime(2025, 7, 5))
+    wh.store.append(spark.createDataFrame([row], S.nullable(S.ALERTS)), "alerts")
+    assert wh.store.ensure("alerts") is False
+    assert wh.table("alerts").count() == 1
