@@ -19,6 +19,7 @@ from ratewise.functions.calendar import date_key
 from ratewise.operators import cdc
 from ratewise.operators import quality as Q
 from ratewise.operators.latest import latest_per_key
+from ratewise.operators.ordered import lag_by_position
 from ratewise.plans import alerts as A
 from ratewise.plans import ingest as I
 from ratewise.plans import mart as M
@@ -227,8 +228,7 @@ def late_feed_events(spark: SparkSession, sf_dir: str, min_days: int = 30) -> Da
     # so one row per (key, seq) is kept before the window.
     versions = valid.select("rate_date", "char_code", "seq", "value").dropDuplicates(
         ["rate_date", "char_code", "seq"])
-    by_seq = Window.partitionBy("rate_date", "char_code").orderBy("seq")
-    prev = versions.withColumn("prev_value", F.lag("value").over(by_seq)).drop("value")
+    prev = lag_by_position(versions, ["rate_date", "char_code"], "seq", "value", "prev_value").drop("value")
     broker_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_ts")) / 86400).cast("int"))
     days_late = F.datediff(broker_day, F.col("rate_date"))
     late = distinct_events.withColumn("days_late", days_late.cast("int")).where(F.col("days_late") >= min_days)

@@ -81,10 +81,10 @@ def rate_events(feed: DataFrame) -> DataFrame:
     Tombstones are dropped.  Adds ``has_after`` (False for deletes) and
     ``image``, the after image or, for deletes, the before image.
     """
-    ev = envelopes(feed)
+    # Topic and tombstone tests use raw columns, so they reach the Parquet scan.
+    ev = envelopes(feed.where((F.col("topic") == RATE_TOPIC) & F.col("value").isNotNull()))
     return (ev
-        .where((F.col("topic") == RATE_TOPIC) & ~F.col("is_tombstone")
-               & (F.col("source_table") == RATE_TABLE))
+        .where(F.col("source_table") == RATE_TABLE)
         .withColumn("has_after", _present(F.col("after")))
         .withColumn("image", F.when(F.col("has_after"), F.col("after")).otherwise(F.col("before"))))
 

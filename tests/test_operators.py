@@ -43,3 +43,17 @@ def test_broadcast_guard_uses_estimates(spark):
                       F.col("id") == F.col("id2"))._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
     assert maybe_broadcast(small, limit_bytes=1) is small
+
+
+def test_lag_by_position_matches_a_plain_lag(spark):
+    from pyspark.sql import Window
+
+    from ratewise.operators.ordered import lag_by_position
+    # One hot key plus a few small ones; a tiny bucket width forces many bucket boundaries.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 4 == 0, F.col("id") % 5).otherwise(F.lit(99)).alias("k"),
+        (F.col("id") * 3).alias("pos"), (F.col("id") % 17).alias("v"))
+    got = lag_by_position(df, ["k"], "pos", "v", "prev", bucket_width=50)
+    expect = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("pos")))
+    assert sorted(map(tuple, got.select("k", "pos", "v", "prev").collect())) == sorted(
+        map(tuple, expect.select("k", "pos", "v", "prev").collect()))
