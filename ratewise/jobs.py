@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import schemas as S
@@ -19,8 +19,8 @@ from ratewise.functions.calendar import date_key
 from ratewise.operators import cdc
 from ratewise.operators import quality as Q
 from ratewise.operators.latest import latest_per_key
-from ratewise.operators.ordered import lag_by_position
 from ratewise.plans import alerts as A
+from ratewise.plans import feed_audit as FA
 from ratewise.plans import ingest as I
 from ratewise.plans import mart as M
 from ratewise.plans import stage as ST
@@ -176,15 +176,11 @@ def mart_from_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- change feed and stage --------------------------------------------------
 
 def decode_change_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    events = FD.classified_events(rate_feed(spark, sf_dir)).dropDuplicates(["partition", "offset"])
-    return events.select("partition", "offset", "broker_ts", "op", "seq", *S.RAW_COLUMNS)
+    return FA.decoded_events(rate_feed(spark, sf_dir))
 
 
 def feed_schema_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    events = FD.classified_events(rate_feed(spark, sf_dir))
-    bad = events.where(F.col("has_after") & F.col("reason").isNotNull())
-    return (bad.select("partition", "offset", "seq", F.col("key_code").alias("char_code"), "reason")
-            .dropDuplicates(["partition", "offset"]))
+    return FA.schema_violations(rate_feed(spark, sf_dir))
 
 
 def replicate_feed_to_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -198,43 +194,15 @@ def stage_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def captured_source_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The source raw table rebuilt from its feed with deletes applied."""
-    events = FD.classified_events(rate_feed(spark, sf_dir))
-    usable = events.where((F.col("has_after") & F.col("reason").isNull())
-                          | (~F.col("has_after") & (F.col("op") == "d")))
-    last = latest_per_key(
-        usable.select(F.col("key_date").alias("k_date"), F.col("key_code").alias("k_code"),
-                      "seq", "has_after", *S.RAW_COLUMNS),
-        ["k_date", "k_code"], ["seq"])
-    return last.where(F.col("has_after")).select(*S.RAW_COLUMNS, "seq")
+    return FA.source_state(rate_feed(spark, sf_dir))
 
 
 def ignored_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    feed = rate_feed(spark, sf_dir)
-    events = FD.rate_events(feed).select(F.col("key_date").alias("rate_date"),
-                                         F.col("key_code").alias("char_code"), "seq", "op")
-    last = latest_per_key(events, ["rate_date", "char_code"], ["seq"]).where(F.col("op") == "d")
-    stage = ST.stage_from_feed(feed)
-    deletes = last.select("rate_date", "char_code", F.col("seq").alias("delete_seq"))
-    kept = stage.select("rate_date", "char_code", F.col("seq").alias("kept_seq"), F.col("value").alias("kept_value"))
-    return deletes.join(kept, ["rate_date", "char_code"], "inner")
-
-
-def late_feed_events(spark: SparkSession, sf_dir: str, min_days: int = 30) -> DataFrame:
-    """Valid events whose broker day is at least ``min_days`` after their rate day."""
-    valid = FD.valid_upserts(rate_feed(spark, sf_dir))
-    distinct_events = valid.dropDuplicates(["partition", "offset"])
-    # The previous valid event of a key by seq; redeliveries share seq and value,
-    # so one row per (key, seq) is kept before the window.
-    versions = valid.select("rate_date", "char_code", "seq", "value").dropDuplicates(
-        ["rate_date", "char_code", "seq"])
-    prev = lag_by_position(versions, ["rate_date", "char_code"], "seq", "value", "prev_value").drop("value")
-    broker_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_ts")) / 86400).cast("int"))
-    days_late = F.datediff(broker_day, F.col("rate_date"))
-    late = distinct_events.withColumn("days_late", days_late.cast("int")).where(F.col("days_late") >= min_days)
-    return (late.join(prev, ["rate_date", "char_code", "seq"], "left")
-            .select("partition", "offset", "seq", "rate_date", "char_code", "days_late",
-                    F.coalesce(F.col("prev_value") != F.col("value"), F.lit(False)).alias("changes_value")))
+    return FA.ignored_deletes(rate_feed(spark, sf_dir))
+
+
+def late_feed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return FA.late_events(rate_feed(spark, sf_dir), min_days=30)
 
 
 # ---- landing and dimensions -------------------------------------------------
@@ -300,10 +268,7 @@ def currency_attribute_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def currency_attribute_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    landing = _landing(spark, sf_dir)
-    return (landing.groupBy("char_code", "num_code", "nominal", "name")
-            .agg(F.min("rate_date").alias("first_date"), F.max("rate_date").alias("last_date"),
-                 F.count(F.lit(1)).alias("days")))
+    return star.attribute_versions(_landing(spark, sf_dir))
 
 
 def first_seen_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -311,12 +276,7 @@ def first_seen_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nominal_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    landing = _landing(spark, sf_dir)
-    series = Window.partitionBy("char_code").orderBy("rate_date")
-    prev = landing.select("char_code", "rate_date", "nominal").withColumn(
-        "prev_nominal", F.lag("nominal").over(series))
-    return (prev.where(F.col("prev_nominal").isNotNull() & ~F.col("prev_nominal").eqNullSafe(F.col("nominal")))
-            .select("char_code", "rate_date", "prev_nominal", "nominal"))
+    return star.nominal_changes(_landing(spark, sf_dir))
 
 
 def incremental_dimension_loads(spark: SparkSession, sf_dir: str) -> DataFrame:

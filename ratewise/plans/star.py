@@ -9,7 +9,7 @@ the active flag of known codes never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import calendar_row, date_key
@@ -117,6 +117,29 @@ def build_dim_currency(landing: DataFrame, dim_currency: DataFrame,
     return conform(known, DIM_CURRENCY).unionByName(conform(added, DIM_CURRENCY))
 
 
+def attribute_versions(landing: DataFrame) -> DataFrame:
+    """Each distinct (code, num_code, nominal, name) with the days it covers.
+
+    NULLs group together; case and spaces count.
+    """
+    return (landing.groupBy("char_code", "num_code", "nominal", "name")
+            .agg(F.min("rate_date").alias("first_date"), F.max("rate_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days")))
+
+
+def nominal_changes(landing: DataFrame) -> DataFrame:
+    """Days on which a code's quoted nominal differs from its previous quote's.
+
+    A code has at most one landing row per day, so each window partition is
+    bounded by the calendar.
+    """
+    series = Window.partitionBy("char_code").orderBy("rate_date")
+    prev = landing.select("char_code", "rate_date", "nominal").withColumn(
+        "prev_nominal", F.lag("nominal").over(series))
+    return (prev.where(F.col("prev_nominal").isNotNull() & ~F.col("prev_nominal").eqNullSafe(F.col("nominal")))
+            .select("char_code", "rate_date", "prev_nominal", "nominal"))
+
+
 # ---- facts ------------------------------------------------------------------
 
 def build_fact(landing: DataFrame, dim_currency: DataFrame) -> DataFrame:
