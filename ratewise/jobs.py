@@ -205,6 +205,10 @@ def late_feed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FA.late_events(rate_feed(spark, sf_dir), min_days=30)
 
 
+def feed_rejects_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return FA.rejects_by_month(rate_feed(spark, sf_dir))
+
+
 # ---- landing and dimensions -------------------------------------------------
 
 def load_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -275,6 +279,10 @@ def first_seen_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.currency_summary(_landing(spark, sf_dir)).select("char_code", "first_date", "last_date", "quotes")
 
 
+def currency_quote_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return star.quote_coverage(_landing(spark, sf_dir))
+
+
 def nominal_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.nominal_changes(_landing(spark, sf_dir))
 

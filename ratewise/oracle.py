@@ -82,6 +82,16 @@ SELECT ev."partition", ev."offset", ev.seq, ev.rate_date, ev.char_code,
 FROM ev LEFT JOIN prev p ON p.rate_date = ev.rate_date AND p.char_code = ev.char_code AND p.seq = ev.seq
 WHERE datediff('day', ev.rate_date, CAST(timezone('UTC', ev.broker_ts) AS DATE)) >= 30""",
     "first_seen_dates": "SELECT char_code, first_date, last_date, quotes FROM code_summary",
+    "currency_quote_coverage": """
+SELECT char_code, first_date, last_date, quotes,
+       CAST(datediff('day', first_date, last_date) + 1 AS BIGINT) AS span_days,
+       CAST(datediff('day', first_date, last_date) + 1 - quotes AS BIGINT) AS missing_days
+FROM code_summary""",
+    "feed_rejects_by_month": """
+SELECT CAST(date_trunc('month', key_date) AS DATE) AS month_start, reason, count(*) AS records
+FROM (SELECT * FROM typed_events WHERE has_after AND reason IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY seq) = 1)
+GROUP BY 1, 2""",
     "currency_attribute_versions": """
 SELECT char_code, num_code, nominal, name, min(rate_date) AS first_date, max(rate_date) AS last_date,
        count(*) AS days
@@ -179,11 +189,4 @@ def shared_blocks() -> str:
 
 def oracle_queries() -> dict[str, str]:
     prelude = "WITH " + shared_blocks()
-    out = {}
-    for name, final in FINAL_SELECTS.items():
-        final = final.strip()
-        if final.startswith(","):
-            out[name] = prelude + "\n" + final
-        else:
-            out[name] = prelude + "\n" + final
-    return out
+    return {name: prelude + "\n" + final.strip() for name, final in FINAL_SELECTS.items()}

@@ -78,3 +78,15 @@ def late_events(feed: DataFrame, min_days: int = 30) -> DataFrame:
     return (late.join(prev, ["rate_date", "char_code", "seq"], "left")
             .select("partition", "offset", "seq", "rate_date", "char_code", "days_late",
                     F.coalesce(F.col("prev_value") != F.col("value"), F.lit(False)).alias("changes_value")))
+
+
+def rejects_by_month(feed: DataFrame) -> DataFrame:
+    """Records set aside per broken rule and month of their rate day.
+
+    A summary for watching the replication's data quality over time; each
+    delivered record (partition, offset) counts once.
+    """
+    bad = (FD.classified_events(feed).where(F.col("has_after") & F.col("reason").isNotNull())
+           .dropDuplicates(RECORD_KEY))
+    return (bad.groupBy(F.trunc("key_date", "month").alias("month_start"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

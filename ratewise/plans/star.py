@@ -127,6 +127,19 @@ def attribute_versions(landing: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("days")))
 
 
+def quote_coverage(landing: DataFrame) -> DataFrame:
+    """How completely each code is quoted between its first and last day.
+
+    ``span_days`` counts calendar days from first to last quote inclusive;
+    ``missing_days`` those without a quote, which flags feeds that skip
+    days or stopped for a while.
+    """
+    summary = currency_summary(landing)
+    span = (F.datediff("last_date", "first_date") + 1).cast("long")
+    return summary.select("char_code", "first_date", "last_date", "quotes", span.alias("span_days"),
+                          (span - F.col("quotes")).alias("missing_days"))
+
+
 def nominal_changes(landing: DataFrame) -> DataFrame:
     """Days on which a code's quoted nominal differs from its previous quote's.
 
