@@ -24,10 +24,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
              .agg(F.max_by(F.struct(*payload), order_col).alias("_w")))
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*df.columns)
 
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """One row per key: the row with the least ``order``."""
-    payload = [c for c in df.columns if c not in keys]
-    order_col = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    won = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), order_col).alias("_w"))
-    return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*df.columns)

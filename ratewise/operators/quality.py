@@ -69,8 +69,6 @@ RAW_SPEC = TableSpec("raw", key=("rate_date", "char_code"),
 STAGE_SPEC = TableSpec("stage", key=("rate_date", "char_code"),
                        not_null=("rate_date", "char_code", "nominal", "name", "value", "load_dttm", "seq"),
                        max_length={"num_code": 3, "char_code": 3})
-LANDING_SPEC = TableSpec("landing", key=("rate_date", "char_code"),
-                         not_null=("rate_date", "char_code", "value"))
 DIM_DATE_SPEC = TableSpec("dim_date", key=("date_key",),
                           not_null=("date_key", "full_date", "year", "quarter", "month", "day",
                                     "day_of_week", "is_weekend"),

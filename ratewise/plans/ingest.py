@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import request_date
 from ratewise.operators.latest import latest_per_key
+from ratewise.operators.quality import RAW_SPEC, require_valid
 from ratewise.schemas import RAW_COLUMNS
 from ratewise.sources.tables import PARTITION_COLUMN, TableStore, month_of
 from ratewise.sources.xml_rates import document_items, item_reasons, parse_documents
@@ -95,6 +96,7 @@ def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT
         merged = latest_per_key(existing.unionByName(updates.withColumn("_new", F.lit(1))),
                                 RAW_KEY + [PARTITION_COLUMN], ["_new"])
         staged = store.stage_copy(merged.drop("_new"), "raw")
+        require_valid(staged, RAW_SPEC)
         store.publish_partitions(staged, "raw", cluster=False)
         return store.read("raw")
     finally:

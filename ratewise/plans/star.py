@@ -19,9 +19,6 @@ from ratewise.operators.keys import number_rows
 from ratewise.schemas import DIM_CURRENCY, DIM_DATE
 from ratewise.sources.tables import conform
 
-DIM_DATE_COLUMNS = [f.name for f in DIM_DATE.fields]
-DIM_CURRENCY_COLUMNS = [f.name for f in DIM_CURRENCY.fields]
-
 
 # ---- date dimension ---------------------------------------------------------
 
@@ -32,9 +29,12 @@ def new_dates(landing: DataFrame, dim_date: DataFrame) -> DataFrame:
     return days.join(known, "full_date", "left_anti")
 
 
-def build_dim_date(landing: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Existing rows unchanged plus calendar rows for new days (no gap filling)."""
-    added = new_dates(landing, dim_date).select(*calendar_row(F.col("full_date")))
+def build_dim_date(landing: DataFrame, dim_date: DataFrame, locale: str = "en") -> DataFrame:
+    """Existing rows unchanged plus calendar rows for new days (no gap filling).
+
+    ``locale`` sets the language of new rows' month and day names.
+    """
+    added = new_dates(landing, dim_date).select(*calendar_row(F.col("full_date"), locale))
     return conform(dim_date, DIM_DATE).unionByName(conform(added, DIM_DATE))
 
 

@@ -119,15 +119,6 @@ ALERTS = T.StructType([
     T.StructField("source_system", T.StringType(), False),
     T.StructField("load_dttm", T.TimestampType(), False),
 ])
-ALERT_COLUMNS = [f.name for f in ALERTS.fields]
-
-# Maximum lengths the warehouse declares for its string columns.
-MAX_LENGTHS = {
-    "raw": {"num_code": 10, "char_code": 3},
-    "stage": {"num_code": 3, "char_code": 3},
-    "dim_currency": {"char_code": 10, "num_code": 10, "name": 255},
-    "dim_date": {"month_name": 20, "day_name": 20},
-}
 
 
 def nullable(schema: T.StructType) -> T.StructType:

@@ -141,11 +141,6 @@ class TableStore:
         self._write(conform(df, self.schema(name)), self.path(name), name, "overwrite")
         return self.read(name)
 
-    def overwrite_via_staging(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace a table whose new contents are computed from itself."""
-        staged = self.stage_copy(conform(df, self.schema(name)), name)
-        return self.overwrite(staged, name)
-
     def append(self, df: DataFrame, name: str) -> DataFrame:
         self._write(conform(df, self.schema(name)), self.path(name), name, "append")
         return self.read(name)

@@ -108,3 +108,13 @@ def test_ensure_creates_missing_table_and_keeps_rows(spark, tmp_path):
     wh.store.append(spark.createDataFrame([row], S.nullable(S.ALERTS)), "alerts")
     assert wh.store.ensure("alerts") is False
     assert wh.table("alerts").count() == 1
+
+
+def test_calendar_rows_regenerate_the_earlier_dimension(spark):
+    from tests.conftest import data_dir
+    existing = spark.read.schema(S.nullable(S.DIM_DATE)).parquet(f"{data_dir('sf0.01')}/calendar_days.parquet")
+    for locale, cond in [("ru", F.col("month_name") == "январь"), ("en", F.col("month_name") != "январь")]:
+        part = existing.where(cond)
+        rebuilt = part.select(*calendar_row(F.col("full_date"), locale))
+        assert part.count() > 0
+        assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, part.collect()))
