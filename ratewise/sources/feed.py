@@ -49,8 +49,8 @@ def envelopes(feed: DataFrame) -> DataFrame:
     """One row per record with its envelope parsed; nothing is filtered.
 
     Columns: partition, offset, topic, broker_ts, is_tombstone, key_date,
-    key_code, env (variant), op, seq, source_table, and the after and before
-    images (variants).
+    key_code, op, seq, source_table, and the after and before images
+    (variants).
     """
     key = F.try_parse_json(F.col("key").cast("string"))
     env = F.try_parse_json(F.col("value").cast("string"))
@@ -62,7 +62,7 @@ def envelopes(feed: DataFrame) -> DataFrame:
             F.try_variant_get(key, "$.char_code", "string").alias("key_code"),
             env.alias("env"))
         .select(
-            "*",
+            "partition", "offset", "topic", "broker_ts", "is_tombstone", "key_date", "key_code",
             F.try_variant_get("env", "$.op", "string").alias("op"),
             F.try_variant_get("env", "$.seq", "bigint").alias("seq"),
             F.try_variant_get("env", "$.source.table", "string").alias("source_table"),
@@ -148,11 +148,12 @@ def typed_image(image: Column) -> list[Column]:
 
 
 # The shape ``schema_of_variant`` reports for a valid image (fields sorted by name).
-_INT = "(?:TINYINT|SMALLINT|INT|BIGINT)"
+_INT_PATTERN = "(?:TINYINT|SMALLINT|INT|BIGINT)"
+_NUMBER_PATTERN = r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
 VALID_SHAPE = (
     "^OBJECT<char_code: STRING, load_dttm: STRING, name: STRING, "
-    f"nominal: {_INT}, num_code: (?:STRING|VOID), rate_date: {_INT}, "
-    rf"value: (?:{_INT[3:-1]}|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
+    f"nominal: {_INT_PATTERN}, num_code: (?:STRING|VOID), rate_date: {_INT_PATTERN}, "
+    f"value: {_NUMBER_PATTERN}>$"
 )
 
 
