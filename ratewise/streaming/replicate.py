@@ -18,8 +18,26 @@ from ratewise.schemas import RATE_FEED
 from ratewise.sources.tables import TableStore
 
 
+def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The feed straight from its topic; the Kafka source yields the same columns.
+
+    Needs the Spark Kafka connector on the classpath (not exercised by the
+    tests here).  ``failOnDataLoss`` stays on so a gap in retained offsets
+    stops the stream instead of silently skipping records.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(*[f.name for f in RATE_FEED.fields])
+
+
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed from a folder of record files (e.g. a topic archive), explicit schema."""
     reader = spark.readStream.schema(RATE_FEED).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -36,6 +54,12 @@ def replicate_feed(spark: SparkSession, feed_dir: str, store: TableStore, checkp
     Returns the stage table as stored.
     """
     stream = feed_stream(spark, feed_dir, file_glob, max_files_per_trigger)
+    return run_replication(spark, stream, store, checkpoint, timeout_seconds)
+
+
+def run_replication(spark: SparkSession, stream: DataFrame, store: TableStore, checkpoint: str,
+                    timeout_seconds: int | None = None) -> DataFrame:
+    """Merge every available record of ``stream`` into stage, then stop."""
     query = (stream.writeStream
              .foreachBatch(lambda batch, batch_id: upsert_stage(store, batch, batch_id))
              .option("checkpointLocation", checkpoint)
