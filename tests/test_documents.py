@@ -167,3 +167,86 @@ def test_ingest_is_idempotent_and_incremental_matches_full(spark, tmp_path):
     assert once == twice
     full = sorted(tuple(r)[:-1] for r in I.raw_from_documents(docs).collect())
     assert sorted(r[:-1] for r in once) == full
+
+
+# ---- whole-archive jobs against plain-Python versions ------------------------
+
+def _python_documents(path):
+    """Per document: (doc, reasons, items) from the plain-Python reading."""
+    items_by_doc = {}
+    for row in python_items(path):
+        items_by_doc.setdefault(row[0], []).append(row)
+    out = []
+    for doc in pq.read_table(path, columns=["doc_id", "rate_date", "requested_at", "http_status"]).to_pylist():
+        reasons = set()
+        content = pq.read_table(path, filters=[("doc_id", "=", doc["doc_id"])], columns=["content"]).to_pylist()
+        body = content[0]["content"]
+        if doc["http_status"] != 200 or body is None:
+            reasons.add("fetch_failed")
+        else:
+            try:
+                ET.fromstring(body)
+            except ET.ParseError:
+                reasons.add("malformed")
+        items = items_by_doc.get(doc["doc_id"], [])
+        for _, _, _, num, code, nominal, name, value, _ in items:
+            if num is None or code is None:
+                reasons.add("missing_code")
+            if (code is not None and len(code) > 3) or (num is not None and len(num) > 10):
+                reasons.add("code_too_long")
+            if name is None:
+                reasons.add("bad_name")
+            if nominal is None:
+                reasons.add("bad_nominal")
+            if value is None:
+                reasons.add("bad_value")
+        out.append((doc, reasons, items))
+    return out
+
+
+def _utc_naive(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_jobs_match_plain_python(spark, folder):
+    from ratewise import jobs
+    path = f"{data_dir(folder)}/rate_docs.parquet"
+    documents = _python_documents(path)
+
+    expect_rejects = [(d["doc_id"], d["rate_date"], _utc_naive(d["requested_at"]), r)
+                      for d, reasons, _ in documents for r in reasons]
+    got_rejects = [tuple(r) for r in jobs.rejected_rate_documents(spark, data_dir(folder)).collect()]
+    assert not diff(got_rejects, expect_rejects), diff(got_rejects, expect_rejects)
+
+    accepted = sorted(((d, items) for d, reasons, items in documents if not reasons),
+                      key=lambda x: (x[0]["requested_at"], x[0]["doc_id"]))
+    raw = {}
+    for d, items in accepted:
+        for _, _, day, num, code, nominal, name, value, _ in items:
+            raw[(day, code)] = (day, num, code, nominal, name, value, I.DEFAULT_LOAD_TIME.replace(tzinfo=None))
+    got_raw = [tuple(r) for r in jobs.ingest_rate_documents(spark, data_dir(folder)).collect()]
+    assert not diff(got_raw, list(raw.values())), diff(got_raw, list(raw.values()))
+
+    per_pair = {}
+    for d, items in accepted:
+        last = {}
+        for _, _, day, _, code, _, _, value, _ in items:
+            last[(day, code)] = value
+        for key, value in last.items():
+            per_pair.setdefault(key, []).append(value)
+    expect_restated = [(k[0], k[1], v[0], v[-1], len(v), len(set(v))) for k, v in per_pair.items()
+                       if len(v) >= 2 and len(set(v)) > 1]
+    got_restated = [tuple(r) for r in jobs.restated_document_rates(spark, data_dir(folder)).collect()]
+    assert not diff(got_restated, expect_restated), diff(got_restated, expect_restated)
+
+    loaded_days = {d["rate_date"] for d, _ in accepted}
+    attempts = {}
+    for d, _, _ in documents:
+        attempts[d["rate_date"]] = attempts.get(d["rate_date"], 0) + 1
+    day, expect_days = dt.date(2025, 7, 1), []
+    while day <= dt.date(2027, 1, 1):
+        expect_days.append((day, day.strftime("%d/%m/%Y"), day in loaded_days, attempts.get(day, 0)))
+        day += dt.timedelta(days=1)
+    got_days = [tuple(r) for r in jobs.catch_up_days(spark, data_dir(folder)).collect()]
+    assert not diff(got_days, expect_days), diff(got_days, expect_days)
