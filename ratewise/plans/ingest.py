@@ -20,7 +20,7 @@ from ratewise.functions.calendar import request_date
 from ratewise.operators.latest import latest_per_key
 from ratewise.operators.quality import RAW_SPEC, require_valid
 from ratewise.schemas import RAW_COLUMNS
-from ratewise.sources.tables import PARTITION_COLUMN, TableStore, month_of
+from ratewise.sources.tables import PARTITION_COLUMNS, TableStore
 from ratewise.sources.xml_rates import document_items, item_reasons, parse_documents
 
 DEFAULT_LOAD_TIME = datetime(2027, 1, 2, 6, 0, 0, tzinfo=timezone.utc)
@@ -77,7 +77,7 @@ def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT
     """Upsert ``docs`` into the stored raw table; returns the table as stored.
 
     Documents are decoded and parsed once.  Refused documents are written
-    aside with their reasons.  Only months the documents touch are
+    aside with their reasons.  Only partitions the documents touch are
     rewritten.  Running the same documents again with the same ``now``
     leaves the table unchanged.
     """
@@ -85,16 +85,13 @@ def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT
     try:
         (rejections(docs, parsed).write.mode("overwrite")
             .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}"))
-        updates = raw_updates(docs, now, parsed).withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
+        updates = store.with_partitions(raw_updates(docs, now, parsed))
         if not store.exists("raw"):
             store.publish_partitions(updates, "raw")
             return store.read("raw")
-        touched = updates.select(PARTITION_COLUMN).distinct()
-        existing = (store.read("raw", keep_partition=True)
-                    .join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-                    .withColumn("_new", F.lit(0)))
+        existing = store.touched_rows("raw", updates).withColumn("_new", F.lit(0))
         merged = latest_per_key(existing.unionByName(updates.withColumn("_new", F.lit(1))),
-                                RAW_KEY + [PARTITION_COLUMN], ["_new"])
+                                RAW_KEY + PARTITION_COLUMNS, ["_new"])
         staged = store.stage_copy(merged.drop("_new"), "raw")
         require_valid(staged, RAW_SPEC)
         store.publish_partitions(staged, "raw", cluster=False)

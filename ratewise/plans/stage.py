@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.latest import latest_per_key
 from ratewise.schemas import STAGE_COLUMNS
 from ratewise.sources import feed as feedlib
-from ratewise.sources.tables import PARTITION_COLUMN, TableStore, month_of
+from ratewise.sources.tables import PARTITION_COLUMNS, TableStore
 
 STAGE_KEY = ["rate_date", "char_code"]
 
@@ -55,7 +55,7 @@ def upsert_stage(store: TableStore, feed_batch: DataFrame, batch_id: int | None
     """Merge one batch of feed records into the stored stage table.
 
     The batch is decoded once and kept for its two uses (setting aside bad
-    events, merging good ones).  Only the months the batch touches are read
+    events, merging good ones).  Only the partitions the batch touches are read
     and rewritten.  The merge is idempotent: re-running a batch, or
     replaying older records, leaves the table unchanged because the highest
     ``seq`` always wins.
@@ -64,17 +64,12 @@ def upsert_stage(store: TableStore, feed_batch: DataFrame, batch_id: int | None
     try:
         rejects_path = f"{store.root}/stage_rejects/batch={batch_id if batch_id is not None else 'adhoc'}"
         _rejected(classified).write.mode("overwrite").parquet(rejects_path)
-        winners = (stage_from_events(_valid(classified))
-                   .withColumn(PARTITION_COLUMN, month_of(F.col("rate_date"))))
+        winners = store.with_partitions(stage_from_events(_valid(classified)))
         if not store.exists("stage"):
             store.publish_partitions(winners, "stage")
             return
-        touched = winners.select(PARTITION_COLUMN).distinct()
-        existing = store.read("stage", keep_partition=True)
-        # Months are bounded by the calendar (12 a year), so broadcasting them is safe;
-        # the semi join lets the scan prune untouched month folders.
-        existing_touched = existing.join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-        merged = latest_per_key(existing_touched.unionByName(winners), STAGE_KEY + [PARTITION_COLUMN], ["seq"])
+        existing_touched = store.touched_rows("stage", winners)
+        merged = latest_per_key(existing_touched.unionByName(winners), STAGE_KEY + PARTITION_COLUMNS, ["seq"])
         staged = store.stage_copy(merged, "stage")
         store.publish_partitions(staged, "stage", cluster=False)
     finally:

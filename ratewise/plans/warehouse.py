@@ -36,10 +36,16 @@ def _checked_write(write, df: DataFrame, spec: Q.TableSpec) -> DataFrame:
 
 
 class RateWarehouse:
-    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
-        """``paths`` places named tables elsewhere, e.g. a stage held in another store."""
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None,
+                 key_buckets: int = 1):
+        """``paths`` places named tables elsewhere, e.g. a stage held in another store.
+
+        ``key_buckets`` splits each month of raw and stage by code hash; on a
+        large stage pick it so a (month, bucket) folder holds a few hundred
+        megabytes.  It must stay the same for the life of the tables.
+        """
         self.spark = spark
-        self.store = TableStore(spark, root, paths)
+        self.store = TableStore(spark, root, paths, key_buckets)
 
     # ---- seeding and inspection --------------------------------------------
 

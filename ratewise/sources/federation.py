@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.schemas import MART, STAGE, nullable
-from ratewise.sources.tables import PARTITION_COLUMN
+from ratewise.sources.tables import partitioned_schema
 
 # Each stage rate next to the mart's rounded rate and change for the same day.
 STAGE_MART_SQL = """
@@ -30,12 +30,10 @@ JOIN {mart} AS m
 
 def register_store_table(spark: SparkSession, path: str, schema, partitioned: bool = False) -> str:
     """Register a stored table as a uniquely named temporary view."""
-    reader = spark.read
     if partitioned:
-        from pyspark.sql import types as T
-        schema = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
+        schema = partitioned_schema(schema)
     view = f"store_{uuid.uuid4().hex[:10]}"
-    reader.schema(schema).parquet(path).createOrReplaceTempView(view)
+    spark.read.schema(schema).parquet(path).createOrReplaceTempView(view)
     return view
 
 

@@ -6,7 +6,10 @@ their declared schemas; nothing is inferred.
 
 Parquet offers no MERGE, so keyed upserts rewrite only the partitions they
 touch: the merged partitions are first written to a staging folder and then
-published with dynamic partition overwrite.  Tables rebuilt from their own
+published with dynamic partition overwrite.  Keyed tables are partitioned by
+month of ``rate_date`` and, optionally, by a hash bucket of ``char_code``
+inside each month, so a batch of scattered late corrections rewrites only
+the (month, bucket) folders it touches.  Tables rebuilt from their own
 contents (the dimensions) are also written through a staging folder, because
 Spark refuses to overwrite a path it is reading.
 """
@@ -23,6 +26,8 @@ from pyspark.sql import types as T
 from ratewise import schemas as S
 
 PARTITION_COLUMN = "rate_month"
+BUCKET_COLUMN = "key_bucket"
+PARTITION_COLUMNS = [PARTITION_COLUMN, BUCKET_COLUMN]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,20 +69,26 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _by_month(df: DataFrame) -> DataFrame:
-    """Cluster rows by month before a partitioned write.
+    """Cluster rows by partition before a partitioned write.
 
     A rebalance rather than a plain repartition: adaptive execution merges
-    small months into one writer and splits a large month over several, so
+    small partitions into one writer and splits a large one over several, so
     files stay few and sized near the advisory partition size.
     """
-    return df.hint("rebalance", PARTITION_COLUMN)
+    return df.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def partitioned_schema(schema: T.StructType) -> T.StructType:
+    """A keyed table's schema with its partition columns, for reading its folder."""
+    return T.StructType(schema.fields + [T.StructField(c, T.IntegerType()) for c in PARTITION_COLUMNS])
 
 
 class TableStore:
     """Named Parquet tables under one root folder.
 
-    ``partitioned`` names tables stored by month of ``rate_date``, so that
-    upserts rewrite only the months they touch and readers filtering on
+    ``PARTITIONED`` names tables stored by month of ``rate_date`` and hash
+    bucket of ``char_code`` (``key_buckets`` buckets), so that upserts
+    rewrite only the partitions they touch and readers filtering on
     ``rate_month`` prune the rest.
     """
 
@@ -94,10 +105,26 @@ class TableStore:
     }
     PARTITIONED = frozenset({"raw", "stage"})
 
-    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None,
+                 key_buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths = dict(paths or {})
+        self.key_buckets = key_buckets
+
+    def with_partitions(self, df: DataFrame) -> DataFrame:
+        """Add the partition columns of a keyed table to rows with rate_date and char_code."""
+        bucket = F.pmod(F.xxhash64(F.col("char_code")), F.lit(self.key_buckets)).cast("int")
+        return df.withColumn(PARTITION_COLUMN, month_of(F.col("rate_date"))).withColumn(BUCKET_COLUMN, bucket)
+
+    def touched_rows(self, name: str, updates: DataFrame) -> DataFrame:
+        """Stored rows of the partitions ``updates`` touches (with partition columns).
+
+        The set of touched partitions is bounded by months times buckets, so
+        it is broadcast; the semi join lets the scan prune every other folder.
+        """
+        touched = updates.select(*PARTITION_COLUMNS).distinct()
+        return self.read(name, keep_partition=True).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
 
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self.root}/{name}")
@@ -117,13 +144,10 @@ class TableStore:
         partitioned = name in self.PARTITIONED
         if not self.exists(name):
             df = self.empty(name)
-            if partitioned and keep_partition:
-                df = df.withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
-            return df
+            return self.with_partitions(df) if partitioned and keep_partition else df
         if partitioned:
-            full = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
-            df = self.spark.read.schema(full).parquet(self.path(name))
-            return df if keep_partition else df.drop(PARTITION_COLUMN)
+            df = self.spark.read.schema(partitioned_schema(schema)).parquet(self.path(name))
+            return df if keep_partition else df.drop(*PARTITION_COLUMNS)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def ensure(self, name: str) -> bool:
@@ -161,21 +185,21 @@ class TableStore:
         ``cluster=False`` skips re-clustering input already written by month.
         """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema(name).fields]
-        out = merged.select(*cols, F.col(PARTITION_COLUMN).cast("int"))
+        out = merged.select(*cols, *[F.col(c).cast("int") for c in PARTITION_COLUMNS])
         if cluster:
             out = _by_month(out)
         (out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
+            .partitionBy(*PARTITION_COLUMNS)
             .parquet(self.path(name)))
 
     def _write(self, df: DataFrame, path: str, name: str, mode: str) -> None:
         writer_df = df
         if name in self.PARTITIONED:
             if PARTITION_COLUMN not in df.columns:
-                writer_df = df.withColumn(PARTITION_COLUMN, month_of(F.col("rate_date")))
+                writer_df = self.with_partitions(df)
             writer_df = _by_month(writer_df)
             (writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
-                .partitionBy(PARTITION_COLUMN).parquet(path))
+                .partitionBy(*PARTITION_COLUMNS).parquet(path))
         else:
             writer_df.write.mode(mode).option("partitionOverwriteMode", "static").parquet(path)

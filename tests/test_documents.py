@@ -158,7 +158,7 @@ def test_parser_matches_plain_python_reading(spark, folder):
 def test_ingest_is_idempotent_and_incremental_matches_full(spark, tmp_path):
     from ratewise.plans.warehouse import RateWarehouse
     docs = spark.read.schema(S.RATE_DOCS).parquet(f"{data_dir('sf0.01')}/rate_docs.parquet")
-    wh = RateWarehouse(spark, str(tmp_path / "wh"))
+    wh = RateWarehouse(spark, str(tmp_path / "wh"), key_buckets=4)
     split = F.lit("2025-01-01 00:00:00").cast("timestamp")
     first_now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     wh.ingest(docs.where(F.col("requested_at") < split), first_now)

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratewise import schemas as S
@@ -43,8 +44,9 @@ def _write_batch(spark, folder, i, rows):
     spark.createDataFrame(rows, S.RATE_FEED).coalesce(1).write.parquet(f"{folder}/batch-{i}")
 
 
-def test_batches_with_restarts_reach_expected_stage(spark, tmp_path):
-    feed_dir, wh = str(tmp_path / "feed"), RateWarehouse(spark, str(tmp_path / "wh"))
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_batches_with_restarts_reach_expected_stage(spark, tmp_path, buckets):
+    feed_dir, wh = str(tmp_path / "feed"), RateWarehouse(spark, str(tmp_path / "wh"), key_buckets=buckets)
     checkpoint = str(tmp_path / "ckpt")
     for i, rows in enumerate(BATCHES):
         _write_batch(spark, feed_dir, i, rows)
@@ -72,7 +74,7 @@ def test_any_batching_gives_the_same_stage(spark, tmp_path):
     folder = str(tmp_path / "feed")
     # One file per topic partition, delivered one file per micro-batch.
     feed.repartition(3, "partition").write.parquet(folder)
-    wh = RateWarehouse(spark, str(tmp_path / "wh"))
+    wh = RateWarehouse(spark, str(tmp_path / "wh"), key_buckets=3)
     streamed = wh.replicate(folder, "*.parquet", max_files_per_trigger=1)
     streamed = streamed.select(*S.STAGE_COLUMNS)
     assert not diff(spark_rows(streamed), spark_rows(ST.stage_from_feed(feed)))

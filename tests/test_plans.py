@@ -7,7 +7,6 @@ from ratewise.plans import mart as M
 from ratewise.plans import stage as ST
 from ratewise.plans.warehouse import RateWarehouse
 from ratewise.sources import feed as FD
-from ratewise.sources.tables import PARTITION_COLUMN, month_of
 from tests.conftest import data_dir
 from tests.golden import landing_df
 
@@ -38,11 +37,8 @@ def test_feed_topic_filter_reaches_the_scan(spark):
 
 def test_stage_merge_reads_only_touched_months(spark, tmp_path):
     wh = _built(spark, tmp_path)
-    winners = (ST.stage_from_feed(jobs.rate_feed(spark, data_dir("sf0.001")))
-               .withColumn(PARTITION_COLUMN, month_of(F.col("rate_date"))))
-    touched = winners.select(PARTITION_COLUMN).distinct()
-    existing = wh.store.read("stage", keep_partition=True).join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-    assert "dynamicpruning" in _plan(existing)
+    winners = wh.store.with_partitions(ST.stage_from_feed(jobs.rate_feed(spark, data_dir("sf0.001"))))
+    assert "dynamicpruning" in _plan(wh.store.touched_rows("stage", winners))
 
 
 def test_no_python_evaluation_in_the_pipelines(spark):
