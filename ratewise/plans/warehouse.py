@@ -22,7 +22,7 @@ from ratewise.plans import mart as M
 from ratewise.plans import stage as ST
 from ratewise.plans import star
 from ratewise.sources.tables import TableStore
-from ratewise.streaming.replicate import replicate_feed
+from ratewise.streaming.replicate import DEFAULT_FILES_PER_TRIGGER, replicate_feed
 
 
 def _checked_write(write, df: DataFrame, spec: Q.TableSpec) -> DataFrame:
@@ -69,7 +69,7 @@ class RateWarehouse:
         return I.ingest_documents(self.store, docs, now)
 
     def replicate(self, feed_dir: str, file_glob: str | None = None, checkpoint: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
         """Stream feed files into stage; resumes from ``checkpoint``."""
         ckpt = checkpoint or f"{self.store.root}/_checkpoints/stage"
         return replicate_feed(self.spark, feed_dir, self.store, ckpt, file_glob, max_files_per_trigger)

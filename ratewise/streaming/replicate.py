@@ -17,6 +17,10 @@ from ratewise.plans.stage import upsert_stage
 from ratewise.schemas import RATE_FEED
 from ratewise.sources.tables import TableStore
 
+# Files per micro-batch unless set: a catch-up over a long backlog then runs as
+# several bounded batches instead of one batch holding the whole backlog.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None
 
 
 def replicate_feed(spark: SparkSession, feed_dir: str, store: TableStore, checkpoint: str,
-                   file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                   file_glob: str | None = None, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                    timeout_seconds: int | None = None) -> DataFrame:
     """Process every feed file not yet seen by ``checkpoint``, then stop.
 
