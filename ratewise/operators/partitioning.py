@@ -27,8 +27,8 @@ def fence(df: DataFrame) -> DataFrame:
 
     Catalyst pushes filters below projections by substituting the projected
     expressions into the predicate.  For costly expressions, such as a JSON
-    parse referenced by several predicates, that re-evaluates them once per
-    reference.  Passing the row through a one-element ``inline`` generator
+    parse used by several predicates, that re-evaluates them once per use.
+    Passing the row through a one-element ``inline`` generator
     keeps later predicates above the point where the columns are computed.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import request_date
+from ratewise.operators.keys import number_rows
 from ratewise.schemas import RATE_DOCS
 
-DAILY_URL = "https://www.cbr.ru/scripts/XML_daily.asp"
 TIMEOUT_SECONDS = 30
 
 # (date_req) -> (http_status or None, body bytes or None)
@@ -31,9 +31,12 @@ Fetcher = Callable[[str], tuple]
 
 
 class HttpFetcher:
-    """GET ``url?date_req=...`` with a timeout; picklable for executors."""
+    """GET ``url?date_req=...`` with a timeout; picklable for executors.
 
-    def __init__(self, url: str = DAILY_URL, timeout: float = TIMEOUT_SECONDS):
+    ``url`` is the rate service's daily XML endpoint.
+    """
+
+    def __init__(self, url: str, timeout: float = TIMEOUT_SECONDS):
         self.url = url
         self.timeout = timeout
 
@@ -64,19 +67,18 @@ def _fetch_partition(fetcher: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Ite
     return run
 
 
-def fetch_documents(days: DataFrame, fetcher: Fetcher | None = None, tasks: int | None = None,
+def fetch_documents(days: DataFrame, fetcher: Fetcher, tasks: int | None = None,
                     first_doc_id: int = 1) -> DataFrame:
     """One archived-response row per requested day (schema of ``rate_docs``).
 
-    ``days`` has a ``rate_date`` column.  Each day gets a document id from
-    ``first_doc_id`` on, in date order.
+    ``days`` has a ``rate_date`` column; ``fetcher`` is an ``HttpFetcher``
+    for the live service or any callable of the same shape.  Each day gets a
+    document id from ``first_doc_id`` on, in date order.
     """
-    fetcher = fetcher or HttpFetcher()
     spark = days.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
     keyed = (days.select("rate_date").distinct()
              .withColumn("date_req", request_date(F.col("rate_date"))))
-    from ratewise.operators.keys import number_rows
     numbered = number_rows(keyed, ["rate_date"], first_doc_id - 1, "doc_id")
     return (numbered.repartition(n, "rate_date")
             .mapInPandas(_fetch_partition(fetcher), RATE_DOCS))

@@ -1,4 +1,4 @@
-"""Rate documents: fixture cases and a plain-Python reading of the archives."""
+"""Rate documents: hand-made cases and a plain-Python reading of the archives."""
 
 import datetime as dt
 import re

@@ -34,6 +34,6 @@ def test_matches_oracle_odd(spark, name):
     _check(spark, name, "odd")
 
 
-def test_contract_queries_return_rows(spark):
+def test_main_queries_return_rows(spark):
     for name in ["build_fx_mart", "decode_change_events", "new_currencies", "quote_gaps"]:
         assert _check(spark, name, "sf0.01"), name
