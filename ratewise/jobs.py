@@ -39,6 +39,7 @@ FIRST_RUN_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # ---- inputs -----------------------------------------------------------------
 
 def _read(spark: SparkSession, sf_dir: str, name: str, schema) -> DataFrame:
+    """An input table ``<sf_dir>/<name>.parquet`` read with its declared schema."""
     return spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -83,23 +84,28 @@ def _built_warehouse(spark: SparkSession, sf_dir: str, job: str, alerts: bool =
 # ---- documents and raw ------------------------------------------------------
 
 def parse_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed items of every well-formed fetched document, with defaults and a validity flag; nothing is loaded."""
     return I.parsed_items(rate_docs(spark, sf_dir)).select(
         "doc_id", "item_pos", "rate_date", "num_code", "char_code", "nominal", "name", "value", "valid")
 
 
 def rejected_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents the ingest refuses, one row per reason, so their days can be fetched again."""
     return I.rejections(rate_docs(spark, sf_dir))
 
 
 def catch_up_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every day from 2025-07-01 to 2027-01-01 with its request parameter, load state and attempts."""
     return I.catch_up_days(spark, rate_docs(spark, sf_dir))
 
 
 def restated_document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rates that later requests of the same day changed, to audit how often rates are restated."""
     return I.restated_rates(rate_docs(spark, sf_dir))
 
 
 def ingest_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All archived documents upserted into a fresh raw table, later requests winning."""
     wh = RateWarehouse(spark, new_run_root(spark, "ingest"))
     return wh.ingest(rate_docs(spark, sf_dir))
 
@@ -130,6 +136,7 @@ def _raw_states(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def derive_raw_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change events between raw after the first incremental run and the final raw."""
     before, after = _raw_states(spark, sf_dir)
     changes = cdc.table_changes(before, after, I.RAW_KEY)
     return changes.where(F.col("op") != "d").select(
@@ -176,10 +183,12 @@ def mart_from_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- change feed and stage --------------------------------------------------
 
 def decode_change_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every delivered rate-table change record decoded into typed columns, for audit and reuse."""
     return FA.decoded_events(rate_feed(spark, sf_dir))
 
 
 def feed_schema_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change records the stage cannot take, with the first rule each breaks."""
     return FA.schema_violations(rate_feed(spark, sf_dir))
 
 
@@ -190,34 +199,41 @@ def replicate_feed_to_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stage_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stage as it stood at 2025-01-01 00:00 UTC, from the records received before then."""
     return ST.stage_as_of(rate_feed(spark, sf_dir), F.lit(SPLIT_TIME).cast("timestamp"))
 
 
 def captured_source_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source raw table rebuilt from its feed with deletes applied."""
     return FA.source_state(rate_feed(spark, sf_dir))
 
 
 def ignored_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys deleted at the source whose rows the stage keeps, since deletes are not replicated."""
     return FA.ignored_deletes(rate_feed(spark, sf_dir))
 
 
 def late_feed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid change events arriving 30 or more days after their rate day."""
     return FA.late_events(rate_feed(spark, sf_dir), min_days=30)
 
 
 def feed_rejects_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records set aside by the replication, counted per broken rule and month."""
     return FA.rejects_by_month(rate_feed(spark, sf_dir))
 
 
 # ---- landing and dimensions -------------------------------------------------
 
 def load_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage merged from the whole feed, then copied in full into landing."""
     wh = RateWarehouse(spark, new_run_root(spark, "landing"))
     wh.replicate_batch(rate_feed(spark, sf_dir))
     return wh.load_landing()
 
 
 def build_date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The earlier date dimension extended with calendar rows for newly observed days."""
     wh = _seeded(spark, sf_dir, "dim-date")
     wh.replicate_batch(rate_feed(spark, sf_dir))
     wh.load_landing()
@@ -225,6 +241,7 @@ def build_date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_currency_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The earlier currency dimension with new codes keyed and known codes refreshed (type 1)."""
     wh = _seeded(spark, sf_dir, "dim-currency")
     wh.replicate_batch(rate_feed(spark, sf_dir))
     wh.load_landing()
@@ -232,6 +249,7 @@ def build_currency_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_rate_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily rate fact (date key, surrogate currency key, rate at 4 decimals), rebuilt in full."""
     wh = _seeded(spark, sf_dir, "fact")
     wh.replicate_batch(rate_feed(spark, sf_dir))
     wh.load_landing()
@@ -240,6 +258,7 @@ def build_rate_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_wide_rate_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wide fact with 6-decimal rates and each row's own nominal, written only without orphans."""
     wh = _seeded(spark, sf_dir, "wide-fact")
     wh.replicate_batch(rate_feed(spark, sf_dir))
     wh.load_landing()
@@ -249,41 +268,50 @@ def build_wide_rate_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_fact_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landing rows whose date or currency is missing from the dimensions as they stood before."""
     return star.fact_candidates_missing_keys(_landing(spark, sf_dir), calendar_days(spark, sf_dir),
                                              currency_dim(spark, sf_dir))
 
 
 def check_currency_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Constraint violations of the rebuilt currency dimension; empty means it may be written."""
     dim = star.build_dim_currency(_landing(spark, sf_dir), currency_dim(spark, sf_dir))
     return Q.currency_dimension_violations(dim)
 
 
 def new_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Observed rate days the date dimension does not hold yet."""
     days = star.new_dates(_landing(spark, sf_dir), calendar_days(spark, sf_dir))
     return days.select("full_date", date_key(F.col("full_date")).alias("date_key"))
 
 
 def new_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes absent from the currency dimension with the keys and attributes they will receive."""
     return star.new_currencies(_landing(spark, sf_dir), currency_dim(spark, sf_dir))
 
 
 def currency_attribute_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Known codes whose attributes the type 1 update changes, old and new side by side."""
     return star.refreshed_attributes(_landing(spark, sf_dir), currency_dim(spark, sf_dir))
 
 
 def currency_attribute_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct attribute version of every code with the days it covers."""
     return star.attribute_versions(_landing(spark, sf_dir))
 
 
 def first_seen_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each code's first and latest quoted day and its number of quotes."""
     return star.currency_summary(_landing(spark, sf_dir)).select("char_code", "first_date", "last_date", "quotes")
 
 
 def currency_quote_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per code, the calendar days in its quoted span and how many of them lack a quote."""
     return star.quote_coverage(_landing(spark, sf_dir))
 
 
 def nominal_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a code's nominal changed, which the mart shows as a price jump."""
     return star.nominal_changes(_landing(spark, sf_dir))
 
 
@@ -309,52 +337,64 @@ def _mart_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_fx_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exchange-rate mart rebuilt through the stored chain (stage to mart) and read back."""
     return _built_warehouse(spark, sf_dir, "mart").table("mart")
 
 
 def latest_mart_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest day in the mart, the day the alert run examines."""
     return M.latest_day(_mart_plan(spark, sf_dir))
 
 
 def large_moves_all_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every mart row whose change ratio reaches 2.0 in absolute value (the written rule over history)."""
     return M.large_moves(_mart_plan(spark, sf_dir), "2.0")
 
 
 def latest_day_moves_all_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every code that moved at least two percent on the mart's latest day."""
     return M.latest_day_moves(_mart_plan(spark, sf_dir), "0.02")
 
 
 def latest_watchlist_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest quote of each watched code with its change, for a daily briefing."""
     return M.latest_watchlist_rates(_mart_plan(spark, sf_dir))
 
 
 def rates_on_day(spark: SparkSession, sf_dir: str, day: str = "2026-06-01") -> DataFrame:
+    """The mart's rate sheet for one day (default 2026-06-01); a day without quotes gives no rows."""
     return M.rates_on_day(_mart_plan(spark, sf_dir), day)
 
 
 def quote_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quotes whose previous quote is more than one calendar day older."""
     return M.quote_gaps(_mart_plan(spark, sf_dir))
 
 
 def alert_message_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alert message for every mart row that has a change ratio."""
     return A.message_text(_mart_plan(spark, sf_dir))
 
 
 def duplicate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alerts that reruns logged more than once for the same day, code and rule."""
     return A.duplicate_alerts(alert_log(spark, sf_dir))
 
 
 def generate_fx_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alerts appended by the rule as written (ratio >= 2.0 on the latest day); returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alerts", alerts=True)
     return wh.append_alerts(A.RULE_AS_WRITTEN)
 
 
 def generate_fx_alerts_intended(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alerts appended by the intended two-percent rule on the latest day; returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alerts-intended", alerts=True)
     return wh.append_alerts(A.RULE_AS_INTENDED)
 
 
 def alert_backfill_skip_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Intended-rule alerts over all history, skipping those already logged; returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alert-backfill", alerts=True)
     return wh.append_alerts(A.RULE_AS_INTENDED, backfill=True)
 
@@ -367,11 +407,13 @@ def ensure_alert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nightly_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nightly chain from the streamed feed to alerts; returns the mart."""
     wh = _seeded(spark, sf_dir, "nightly", alerts=True)
     return wh.nightly(sf_dir.rstrip("/"), FEED_FILE)
 
 
 def reload_after_empty_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chain rerun after stage is emptied; returns the surviving currency dimension."""
     wh = _seeded(spark, sf_dir, "reload-empty", alerts=True)
     wh.nightly(sf_dir.rstrip("/"), FEED_FILE)
     wh.empty_stage()
