@@ -30,8 +30,11 @@ def declared_encoding(content: Column) -> Column:
 
 
 def decode_body(content: Column, encoding: Column) -> Column:
-    """Body text in its declared encoding; NULL for an encoding we cannot read."""
+    """Body text in its declared encoding; NULL for an encoding we cannot read
+    or bytes that are not valid in it."""
     latin1 = F.decode(content, "ISO-8859-1")
+    # Bytes that are not valid UTF-8 make a UTF-8 body unreadable, not a body with replacement marks.
+    utf8_ok = F.is_valid_utf8(content.cast("string"))
     return (F.when(encoding.isin(*CP1251_NAMES), F.translate(latin1, _LATIN1_HIGH, _CP1251_HIGH))
-             .when(encoding.isin(*UTF8_NAMES), F.decode(content, "UTF-8"))
+             .when(encoding.isin(*UTF8_NAMES) & utf8_ok, F.decode(content, "UTF-8"))
              .when(encoding.isin(*LATIN1_NAMES), latin1))

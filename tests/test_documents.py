@@ -81,6 +81,12 @@ def test_invalid_item_rejects_the_whole_document(spark, item, reason):
     assert I.raw_from_documents(docs).count() == 0
 
 
+def test_invalid_utf8_body_is_malformed(spark):
+    body = _wrap("<Valute><NumCode>1</NumCode><CharCode>USD</CharCode><Name>x</Name></Valute>", "utf-8").encode()
+    docs = _docs(spark, [body.replace(b"<Name>x", b"<Name>\xff\xfe")])
+    assert [r["reason"] for r in I.rejections(docs).collect()] == ["malformed"]
+
+
 def test_failed_fetch_malformed_and_empty_documents(spark):
     docs = _docs(spark, [(503, b"<html><body>Service Unavailable</body></html>"), (200, None),
                          BASE_DOC[:120], _wrap("")])
