@@ -51,11 +51,15 @@ class RateWarehouse:
 
     def seed(self, dim_currency: DataFrame | None = None, dim_date: DataFrame | None = None,
              alerts: DataFrame | None = None) -> RateWarehouse:
-        """Start from tables left by an earlier warehouse (dimensions, alert log)."""
+        """Start from tables left by an earlier warehouse (dimensions, alert log).
+
+        Dimensions are read in place until they are first rebuilt; the alert
+        log is copied, because alerts are appended to it.
+        """
         if dim_currency is not None:
-            self.store.overwrite(dim_currency, "dim_currency")
+            self.store.seed("dim_currency", dim_currency)
         if dim_date is not None:
-            self.store.overwrite(dim_date, "dim_date")
+            self.store.seed("dim_date", dim_date)
         if alerts is not None:
             self.store.overwrite(alerts, "alerts")
         return self
@@ -88,19 +92,26 @@ class RateWarehouse:
         stage = Q.require_valid(self.store.read("stage"), Q.STAGE_SPEC)
         return self.store.overwrite(stage.drop("seq"), "landing")
 
+    def _rebuild(self, name: str, new: DataFrame, spec: Q.TableSpec) -> DataFrame:
+        """Write a table computed from its own contents.
+
+        Once the table exists, the new version goes through a staging copy
+        (Spark cannot overwrite a path it reads) that is kept until the
+        publish succeeds; the first build writes directly.
+        """
+        if not self.store.exists(name):
+            return _checked_write(lambda df: self.store.overwrite(df, name), new, spec)
+        staged = self.store.stage_copy(new, name)
+        Q.require_valid(staged, spec)
+        return self.store.overwrite(staged, name)
+
     def build_dim_date(self) -> DataFrame:
-        self.store.ensure("dim_date")
         new = star.build_dim_date(self.store.read("landing"), self.store.read("dim_date"))
-        staged = self.store.stage_copy(new, "dim_date")
-        Q.require_valid(staged, Q.DIM_DATE_SPEC)
-        return self.store.overwrite(staged, "dim_date")
+        return self._rebuild("dim_date", new, Q.DIM_DATE_SPEC)
 
     def build_dim_currency(self, key_order: tuple[str, ...] = ("char_code",)) -> DataFrame:
-        self.store.ensure("dim_currency")
         new = star.build_dim_currency(self.store.read("landing"), self.store.read("dim_currency"), key_order)
-        staged = self.store.stage_copy(new, "dim_currency")
-        Q.require_valid(staged, Q.DIM_CURRENCY_SPEC)
-        return self.store.overwrite(staged, "dim_currency")
+        return self._rebuild("dim_currency", new, Q.DIM_CURRENCY_SPEC)
 
     def build_fact(self) -> DataFrame:
         fact = star.build_fact(self.store.read("landing"), self.store.read("dim_currency"))

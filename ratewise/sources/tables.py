@@ -110,8 +110,16 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths = dict(paths or {})
+        self._seeds: dict[str, DataFrame] = {}
         self.key_buckets = key_buckets
 
+    def seed(self, name: str, df: DataFrame) -> None:
+        """Contents a table has until it is first written (e.g. an earlier run's copy).
+
+        The seed is read in place, so no copy is made before the first write.
+        """
+        self._seeds[name] = conform(df, self.schema(name))
+
     def with_partitions(self, df: DataFrame) -> DataFrame:
         """Add the partition columns of a keyed table to rows with rate_date and char_code."""
         bucket = F.pmod(F.xxhash64(F.col("char_code")), F.lit(self.key_buckets)).cast("int")
@@ -139,11 +147,14 @@ class TableStore:
         return self.spark.createDataFrame([], self.schema(name))
 
     def read(self, name: str, keep_partition: bool = False) -> DataFrame:
-        """Read a table with its declared schema; a missing table reads empty."""
+        """Read a table with its declared schema.
+
+        A table not written yet reads as its seed, or empty without one.
+        """
         schema = self.schema(name)
         partitioned = name in self.PARTITIONED
         if not self.exists(name):
-            df = self.empty(name)
+            df = self._seeds.get(name, self.empty(name))
             return self.with_partitions(df) if partitioned and keep_partition else df
         if partitioned:
             df = self.spark.read.schema(partitioned_schema(schema)).parquet(self.path(name))
