@@ -25,11 +25,12 @@ def estimated_bytes(df: DataFrame) -> int:
         return UNKNOWN_SIZE
 
 
-def maybe_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast when its estimated size is within the limit.
 
     Above the limit no hint is given and Spark plans a shuffle join; with
     adaptive execution it may still switch to a broadcast at run time when
     the real size turns out small.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
+    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

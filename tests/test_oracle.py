@@ -37,3 +37,25 @@ def test_matches_oracle_odd(spark, name):
 def test_main_queries_return_rows(spark):
     for name in ["build_fx_mart", "decode_change_events", "new_currencies", "quote_gaps"]:
         assert _check(spark, name, "sf0.01"), name
+
+
+@pytest.mark.parametrize("name", ["build_currency_dimension", "incremental_dimension_loads", "new_currencies",
+                                  "alert_backfill_skip_existing"])
+def test_key_assignment_matches_on_the_parallel_path(spark, monkeypatch, name):
+    # Force the range-partitioned numbering that large inputs take.
+    from ratewise.operators import keys
+    monkeypatch.setattr(keys, "SINGLE_TASK_BYTES", -1)
+    _check(spark, name, "sf0.01")
+
+
+@pytest.mark.parametrize("name", ["build_fx_mart", "check_fact_foreign_keys", "new_dates", "latest_day_moves_all_currencies"])
+def test_results_do_not_depend_on_broadcast_joins(spark, monkeypatch, name):
+    # No broadcast hints and no automatic broadcasts: every join is a shuffle join.
+    from ratewise.operators import joins
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _check(spark, name, "sf0.01")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
