@@ -9,6 +9,8 @@ the feed, replays included, gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,8 @@ def upsert_stage(store: TableStore, feed_batch: DataFrame, batch_id: int | None
     """
     classified = feedlib.classified_events(feed_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects_path = f"{store.root}/stage_rejects/batch={batch_id if batch_id is not None else 'adhoc'}"
+        batch = batch_id if batch_id is not None else f"adhoc-{uuid.uuid4().hex[:12]}"
+        rejects_path = f"{store.root}/stage_rejects/batch={batch}"
         _rejected(classified).write.mode("overwrite").parquet(rejects_path)
         winners = store.with_partitions(stage_from_events(_valid(classified)))
         if not store.exists("stage"):
