@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m ratewise JOB INPUT_FOLDER [--out PATH] [--show N]
+    python -m ratewise JOB INPUT_FOLDER [--param NAME=VALUE ...] [--out PATH] [--show N]
 
 INPUT_FOLDER holds the Parquet inputs (rate_docs, rate_feed, alert_log,
 currency_dim, calendar_days).  With ``--out`` the result is written as
@@ -32,10 +32,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_folder")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to display when not writing")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter, e.g. day=2026-05-29 for rates_on_day")
     args = parser.parse_args(argv)
+    job = registry[args.job]
+    params = dict(p.split("=", 1) for p in args.param)
+    unknown = set(params) - set(list(inspect.signature(job).parameters)[2:])
+    if unknown:
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = (SparkSession.builder.appName(f"ratewise-{args.job}")
              .config("spark.sql.session.timeZone", "UTC").getOrCreate())
-    result = registry[args.job](spark, args.input_folder)
+    result = job(spark, args.input_folder, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
