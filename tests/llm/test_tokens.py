@@ -102,7 +102,9 @@ def test_partitions_with_gaps_exchange_documents(spark, monkeypatch):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     rows = pack_pieces(cut_documents(frame, tokenizer_path(FILES[0]))).collect()
     made, tokens = check_packing(rows, docs)
-    assert made <= -(-tokens // 1024) + 2
+    monkeypatch.setattr(pack, "ROUNDS", 1)
+    alone, _ = check_packing(pack_pieces(cut_documents(frame, tokenizer_path(FILES[0]))).collect(), docs)
+    assert tokens / 1024 <= made < alone
     assert pack_pieces(cut_documents(frame.limit(0), tokenizer_path(FILES[0]))).count() == 0
 
 
