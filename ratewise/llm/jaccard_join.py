@@ -10,10 +10,12 @@ blocks of columns, and only where a pair can still reach the threshold.
    passage that many documents share fills no block, so it gathers no list.
    Documents with too many empty blocks to be sure of that, mostly short ones,
    are also listed under their first n-grams in hash order (the prefix filter).
-3. In every list each document meets the list's first one; then only documents
-   that are still in different components meet.  A group of near copies thus
-   costs about one pair for each document, and no link between components is
-   missed.  Pairs whose sizes rule the threshold out are dropped.
+3. In every list each document meets the list's center, the document that is
+   in most lists, as the origin of edited copies is; then only documents that
+   are still in different components meet.  A group of near copies thus costs
+   about one pair for each document, and no link between components is missed.
+   Pairs are dropped whose sizes, or whose number of differing blocks in a
+   finer cut, rule the threshold out.
 4. The overlap of the remaining pairs is counted over their whole sets.
 
 Null, empty and wordless texts have no n-grams and link with nothing.  Rows
@@ -30,10 +32,10 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
 from ratewise.llm.storage import Workspace
-from ratewise.llm.words import SPACED, blocks, find_words, hash_words, mix, shingles
+from ratewise.llm.words import BLOCK_BYTES, SPACED, blocks, find_words, hash_words, mix, shingles
 from ratewise.operators.joins import maybe_broadcast
 
-SETS = "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary"
+SETS = "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary, outline binary"
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +82,37 @@ def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
 
+def outlines(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]:
+    """A byte for each of a set's blocks, four times as many as a partner may differ in.
+
+    Sums of n-gram hashes modulo 256: bytes that differ prove a difference, and neighbours add up to coarser blocks.
+    """
+    mixed, ends = (mix(hashes) & np.uint64(255)).astype(np.uint8), np.cumsum(sizes)
+    bits = np.ceil(np.log2((100 - percent) * sizes // percent + 3)).astype(np.int64) + 2
+    out = []
+    for start, end, level in zip((ends - sizes).tolist(), ends.tolist(), bits.tolist()):
+        block = (hashes[start:end] >> np.uint64(64 - level)).astype(np.int64)
+        out.append(np.bincount(block, mixed[start:end], 1 << level).astype(np.int64).astype(np.uint8).tobytes())
+    return out
+
+
+def _may_link(percent: int):
+    """Pairs that their sizes and the differing blocks of their outlines don't rule out."""
+    def run(batches):
+        for batch in batches:
+            kept = []
+            for n, m, left, right in zip(batch.column("a_size").to_pylist(), batch.column("b_size").to_pylist(),
+                                         batch.column("a_outline"), batch.column("b_outline")):
+                if 100 * min(n, m) < percent * max(n, m):
+                    kept.append(False)
+                    continue
+                x, y = sorted((np.frombuffer(left.as_buffer(), np.uint8), np.frombuffer(right.as_buffer(), np.uint8)), key=len)
+                y = y.reshape(len(x), -1).sum(axis=1, dtype=np.uint8)
+                kept.append(int(np.count_nonzero(x != y)) <= (100 - percent) * min(n, m) // percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return run
+
+
 def _summarize(width: int, percent: int):
     """doc_id, set size, a 128-bit fingerprint of the set, and the keys of its lists."""
     def run(batches):
@@ -93,8 +126,9 @@ def _summarize(width: int, percent: int):
             ends = np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").cast(pa.int64()), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints),
-                 pa.array([keys[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "lists"])
+                 pa.array([keys[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary()),
+                 pa.array(outlines(hashes, sizes, percent), pa.binary())],
+                names=["doc_id", "n_shingles", "print_a", "print_b", "lists", "outline"])
     return run
 
 
@@ -105,18 +139,31 @@ def _listed(batches):
             keys = [np.frombuffer(x, np.int64) for x in rows.column("lists").to_pylist()]
             counts = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), *(pa.array(np.repeat(rows.column(c).to_numpy(), counts))
-                                                   for c in ("doc_id", "n_shingles"))], names=["key", "id", "size"])
+                [pa.array(np.concatenate(keys)), pa.array(np.repeat(rows.column("doc_id").to_numpy(), counts))],
+                names=["key", "id"])
+
 
+def set_bytes(column: pa.Array, width: int) -> list[bytes]:
+    hashes, offsets = ngram_sets(column, width)
+    return [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
 
-def _whole_sets(width: int):
+
+def sent_to_partners(encode):
+    """For each row of (id, partners, text), what ``encode`` makes of the text, once per partner."""
     def run(batches):
         for block in blocks(batches):
-            hashes, offsets = ngram_sets(block.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").cast(pa.int64()),
-                 pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                names=["id", "ngrams"])
+            rows, size = [], 0
+            schema = pa.schema([("id", pa.int64()), ("partner", block.schema.field("partners").type.value_type),
+                                ("value", pa.binary())])
+            for own, partners, value in zip(block.column("id").to_pylist(), block.column("partners"),
+                                            encode(block.column("text"))):
+                for partner in partners.as_py():
+                    rows.append({"id": own, "partner": partner, "value": value})
+                    size += len(value)
+                    if size > BLOCK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
     return run
 
 
@@ -146,32 +193,41 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     classes = work.store(filled.groupBy(*prints).agg(F.min("doc_id").alias("id")), "classes")
     chosen = filled.join(classes.select("id", *prints), [F.col("doc_id") == F.col("id"), *(
         filled[c] == classes[c] for c in prints)], "left_semi")
-    members = chosen.select("doc_id", "n_shingles", "lists").mapInArrow(_listed, "key bigint, id bigint, size bigint")
-    lists = work.store(members.groupBy("key").agg(F.min("id").alias("first"), F.min_by("size", "id").alias("first_size"),
-                                                  F.count("*").alias("n")).where("n > 1").drop("n"), "lists")
+    members = chosen.select("doc_id", "lists").mapInArrow(_listed, "key bigint, id bigint")
+    lists = work.store(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "lists")
     members = work.store(members.join(maybe_broadcast(lists), "key"), "members")
-    near = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    entered = work.store(members.groupBy("id").agg(F.count("*").alias("entered")), "entered")
+    centers = work.store(members.join(maybe_broadcast(entered), "id").groupBy("key")
+                         .agg(F.max(F.struct("entered", -F.col("id"))).alias("most"))
+                         .select("key", (-F.col("most.col2")).alias("center")), "centers")
+    known = work.store(filled.join(maybe_broadcast(entered), F.col("doc_id") == F.col("id"))
+                       .select("id", F.col("n_shingles").alias("size"), "outline").dropDuplicates(["id"]), "outlines")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = work.store(pairs.where(near).select("a", "b").distinct(), f"{name}-pairs")
-        needed = work.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-needed")
-        whole = work.store(texts.join(maybe_broadcast(needed), F.col("doc_id") == F.col("id"), "left_semi")
-                           .mapInArrow(_whole_sets(width), "id bigint, ngrams binary"), f"{name}-sets")
-        both = (pairs.join(whole.toDF("b", "right"), "b").join(whole.toDF("a", "left"), "a")
+        """The pairs whose whole sets overlap enough: one set of each pair travels to the other."""
+        pairs = work.store(pairs.distinct().join(known.toDF("a", "a_size", "a_outline"), "a")
+                           .join(known.toDF("b", "b_size", "b_outline"), "b")
+                           .mapInArrow(_may_link(percent), "a bigint, b bigint"), f"{name}-pairs")
+        partners = work.store(pairs.groupBy(F.col("b").alias("id")).agg(F.collect_list("a").alias("partners")), f"{name}-partners")
+        sent = (texts.join(maybe_broadcast(partners), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
+                .mapInArrow(sent_to_partners(lambda column: set_bytes(column, width)), "id bigint, partner bigint, value binary"))
+        firsts = work.store(pairs.select(F.col("a").alias("id")).distinct().withColumn("partners", F.array("id")), f"{name}-firsts")
+        own = (texts.join(maybe_broadcast(firsts), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
+               .mapInArrow(sent_to_partners(lambda column: set_bytes(column, width)), "id bigint, partner bigint, value binary"))
+        both = (sent.toDF("b", "a", "right").join(own.select(F.col("id").alias("a"), F.col("value").alias("left")), "a")
                 .select("a", "b", "left", "right"))
         return work.store(both.mapInArrow(_count_overlaps(percent), "a bigint, b bigint"), f"{name}-links")
 
-    links = verified(members.where("id != first").select(
-        F.col("first").alias("a"), F.col("id").alias("b"), F.col("first_size").alias("a_size"),
-        F.col("size").alias("b_size")), "first")
+    links = verified(members.join(maybe_broadcast(centers), "key").where("id != center").select(
+        F.col("center").alias("a"), F.col("id").alias("b")), "first")
     found = connected_components(links, work, "first-components")
     placed = work.store(members.join(maybe_broadcast(found), "id", "left").select(
-        "key", "id", "size", F.coalesce("component", "id").alias("component")), "placed")
+        "key", "id", F.coalesce("component", "id").alias("component")), "placed")
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = placed.join(maybe_broadcast(open_lists.select("key")), "key", "left_semi")
-    others = left.toDF("key", "b", "b_size", "b_component")
-    more = verified(left.toDF("key", "a", "a_size", "a_component").join(others, "key")
-                    .where("a_component < b_component"), "more")
+    others = left.toDF("key", "b", "b_component")
+    more = verified(left.toDF("key", "a", "a_component").join(others, "key")
+                    .where("a_component < b_component").select("a", "b"), "more")
     found = connected_components(links.union(more), work, "components")
     return (sets.select("doc_id", *prints).join(classes, prints, "left")
             .join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
