@@ -15,10 +15,9 @@ from ratewise.llm.decontaminate import remove_contamination
 from ratewise.llm.jaccard_join import link_documents
 from ratewise.llm.line_dedup import remove_repeated_chunks
 from ratewise.llm.pack import cut_documents, pack_pieces
-from ratewise.llm.storage import Workspace
+from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.tokens import tokenizer_path
 from ratewise.llm.toxicity import learn, remove_toxic
-from ratewise.operators.joins import maybe_broadcast
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group of near copies stays, the one with the smallest id."""
     work = Workspace(docs, "near_copies")
     copies = work.store(link_documents(docs).where("component_id != doc_id").select(F.col("doc_id").alias("copy")), "copies")
-    return docs.join(maybe_broadcast(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy"), "left_anti")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,9 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.storage import Workspace
+from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.words import BLOCK_BYTES, SPACED, blocks, find_words, hash_words, mix, shingles
-from ratewise.operators.joins import maybe_broadcast
 
 SETS = "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary, outline binary"
 
@@ -195,12 +194,12 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         filled[c] == classes[c] for c in prints)], "left_semi")
     members = chosen.select("doc_id", "lists").mapInArrow(_listed, "key bigint, id bigint")
     lists = work.store(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "lists")
-    members = work.store(members.join(maybe_broadcast(lists), "key"), "members")
+    members = work.store(members.join(broadcast_if_small(lists), "key"), "members")
     entered = work.store(members.groupBy("id").agg(F.count("*").alias("entered")), "entered")
-    centers = work.store(members.join(maybe_broadcast(entered), "id").groupBy("key")
+    centers = work.store(members.join(broadcast_if_small(entered), "id").groupBy("key")
                          .agg(F.max(F.struct("entered", -F.col("id"))).alias("most"))
                          .select("key", (-F.col("most.col2")).alias("center")), "centers")
-    known = work.store(filled.join(maybe_broadcast(entered), F.col("doc_id") == F.col("id"))
+    known = work.store(filled.join(broadcast_if_small(entered), F.col("doc_id") == F.col("id"))
                        .select("id", F.col("n_shingles").alias("size"), "outline").dropDuplicates(["id"]), "outlines")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -209,22 +208,22 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                            .join(known.toDF("b", "b_size", "b_outline"), "b")
                            .mapInArrow(_may_link(percent), "a bigint, b bigint"), f"{name}-pairs")
         partners = work.store(pairs.groupBy(F.col("b").alias("id")).agg(F.collect_list("a").alias("partners")), f"{name}-partners")
-        sent = (texts.join(maybe_broadcast(partners), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
+        sent = (texts.join(broadcast_if_small(partners), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
                 .mapInArrow(sent_to_partners(lambda column: set_bytes(column, width)), "id bigint, partner bigint, value binary"))
         firsts = work.store(pairs.select(F.col("a").alias("id")).distinct().withColumn("partners", F.array("id")), f"{name}-firsts")
-        own = (texts.join(maybe_broadcast(firsts), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
+        own = (texts.join(broadcast_if_small(firsts), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
                .mapInArrow(sent_to_partners(lambda column: set_bytes(column, width)), "id bigint, partner bigint, value binary"))
         both = (sent.toDF("b", "a", "right").join(own.select(F.col("id").alias("a"), F.col("value").alias("left")), "a")
                 .select("a", "b", "left", "right"))
         return work.store(both.mapInArrow(_count_overlaps(percent), "a bigint, b bigint"), f"{name}-links")
 
-    links = verified(members.join(maybe_broadcast(centers), "key").where("id != center").select(
+    links = verified(members.join(broadcast_if_small(centers), "key").where("id != center").select(
         F.col("center").alias("a"), F.col("id").alias("b")), "first")
     found = connected_components(links, work, "first-components")
-    placed = work.store(members.join(maybe_broadcast(found), "id", "left").select(
+    placed = work.store(members.join(broadcast_if_small(found), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")), "placed")
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = placed.join(maybe_broadcast(open_lists.select("key")), "key", "left_semi")
+    left = placed.join(broadcast_if_small(open_lists.select("key")), "key", "left_semi")
     others = left.toDF("key", "b", "b_component")
     more = verified(left.toDF("key", "a", "a_component").join(others, "key")
                     .where("a_component < b_component").select("a", "b"), "more")

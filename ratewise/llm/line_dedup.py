@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.storage import Workspace
-from ratewise.operators.joins import maybe_broadcast
+from ratewise.llm.storage import Workspace, broadcast_if_small
 
 #: On average every so many lines a border is proposed; borders are two lines apart at least.
 BORDER_EVERY = 2
@@ -52,7 +51,7 @@ def repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFram
               .where("n > 1"))
     marked = work.store(found.join(firsts, "hash").groupBy("doc_id").agg(F.collect_set(F.struct(
         "number", "hash", (F.struct("doc_id", "number") == F.col("first")).alias("is_first"))).alias("found")), "marks")
-    texts = work.store(_chunked(rows.join(maybe_broadcast(marked), "doc_id"), F.col("text"), every)
+    texts = work.store(_chunked(rows.join(broadcast_if_small(marked), "doc_id"), F.col("text"), every)
                        .select("doc_id", "chunks", F.inline_outer("found"))
                        .select("doc_id", "hash", "number", "is_first", F.get("chunks", "number").alias("chunk")), "texts")
     kept = texts.where("is_first").select("hash", F.col("chunk").alias("first_chunk")).distinct()
@@ -63,7 +62,7 @@ def repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFram
 def remove_repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFrame:
     """One row per document: ``row`` with its columns as they were, its new ``text``, n_chunks and n_removed."""
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(maybe_broadcast(repeated_chunks(documents, every)), "doc_id", "left")
+    joined = rows.join(broadcast_if_small(repeated_chunks(documents, every)), "doc_id", "left")
     return (_chunked(joined, F.col("row.text"), every)
             .withColumn("left", F.expr("""if(removed is null, chunks, filter(chunks,
                 (c, i) -> not array_contains(removed, struct(i as number, xxhash64(c) as hash))))"""))

@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.storage import Workspace
-from ratewise.operators.joins import maybe_broadcast
+from ratewise.llm.storage import Workspace, broadcast_if_small
 
 #: A place along a dimension and the hash that tells equal ones apart have so many bits each.
 PLACE_BITS = 30
@@ -113,7 +112,7 @@ def _numbered(points: DataFrame, groups: int) -> DataFrame:
     before = (points.groupBy("shard", "part").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).drop("n"))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("tie", "doc_id"))
-    return points.join(maybe_broadcast(before), ["shard", "part"]).select(
+    return points.join(broadcast_if_small(before), ["shard", "part"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("before") + place - 1).alias("slot"))
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ratewise.operators.joins import maybe_broadcast
 from ratewise.sources.tables import new_run_root
 
+#: Rows take several times the room of their files, and executors hold them beside their work.
+BROADCAST_FILE_BYTES = 8 << 20
+
 
 class Workspace:
     """A fresh folder for one run of a job.
@@ -21,3 +25,8 @@ class Workspace:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a stored table for broadcast while its files are small; a larger one is joined by a shuffle."""
+    return maybe_broadcast(df, BROADCAST_FILE_BYTES)

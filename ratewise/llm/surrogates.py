@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.storage import Workspace
+from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.words import blocks
-from ratewise.operators.joins import maybe_broadcast
+
 
 KEY_SETTING, SAMPLE_KEY = "spark.ratewise.surrogates.key", "only for trials"
 
@@ -199,9 +199,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         marked = texts.withColumn("redrawn", F.lit(None).cast(kind))
     else:
         held = work.store(texts.mapInArrow(_mentions, "doc_id bigint, kind string, core string")
-                          .join(maybe_broadcast(redrawn), ["kind", "core"])
+                          .join(broadcast_if_small(redrawn), ["kind", "core"])
                           .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "core", "draw")).alias("redrawn")), "held")
-        marked = texts.join(maybe_broadcast(held), "doc_id", "left")
+        marked = texts.join(broadcast_if_small(held), "doc_id", "left")
     return marked.mapInArrow(_rewrite(key), "doc_id bigint, text string, n_replaced bigint")
 
 
