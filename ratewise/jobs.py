@@ -195,7 +195,7 @@ def feed_schema_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replicate_feed_to_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change feed streamed into stage from its checkpoint, then read back."""
     wh = RateWarehouse(spark, new_run_root(spark, "replicate"))
-    return wh.replicate(sf_dir.rstrip("/"), FEED_FILE)
+    return wh.replicate(f"{sf_dir}/{FEED_FILE}")
 
 
 def stage_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -409,13 +409,13 @@ def ensure_alert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nightly_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly chain from the streamed feed to alerts; returns the mart."""
     wh = _seeded(spark, sf_dir, "nightly", alerts=True)
-    return wh.nightly(sf_dir.rstrip("/"), FEED_FILE)
+    return wh.nightly(f"{sf_dir}/{FEED_FILE}")
 
 
 def reload_after_empty_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chain rerun after stage is emptied; returns the surviving currency dimension."""
     wh = _seeded(spark, sf_dir, "reload-empty", alerts=True)
-    wh.nightly(sf_dir.rstrip("/"), FEED_FILE)
+    wh.nightly(f"{sf_dir}/{FEED_FILE}")
     wh.empty_stage()
     wh.refresh_from_stage()
     return wh.table("dim_currency")

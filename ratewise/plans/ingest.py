@@ -10,6 +10,7 @@ restated day with fewer currencies keeps the missing ones.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
@@ -83,8 +84,8 @@ def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT
     """
     parsed = parse_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (rejections(docs, parsed).write.mode("overwrite")
-            .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}"))
+        (rejections(docs, parsed).write
+            .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"))
         updates = store.with_partitions(raw_updates(docs, now, parsed))
         if not store.exists("raw"):
             store.publish_partitions(updates, "raw")

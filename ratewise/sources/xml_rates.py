@@ -41,6 +41,12 @@ def fetched_ok(docs: DataFrame) -> Column:
     return (F.col("http_status") == 200) & F.col("content").isNotNull()
 
 
+def content_after_root(text: Column) -> Column:
+    """Whether anything but white space, comments and processing instructions follows the document's root."""
+    rest = F.regexp_extract(text, r"(?s)(?:</ValCurs\s*>|<ValCurs\b[^>]*/>)(.*)", 1)
+    return ~rest.rlike(r"(?s)\A(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z")
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Documents with their decoded, parsed body.
 
@@ -53,7 +59,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     parsed = F.when(ok & text.isNotNull(), F.from_xml(text, DOCUMENT_TYPE, XML_OPTIONS))
     decoded = fence(spread(docs).select(
         "doc_id", "rate_date", "requested_at", "http_status", ok.alias("fetch_ok"),
-        text.isNull().alias("_undecodable"), parsed.alias("_doc")))
+        (text.isNull() | content_after_root(text)).alias("_undecodable"), parsed.alias("_doc")))
     return fence(decoded
         .select("doc_id", "rate_date", "requested_at", "http_status", "fetch_ok",
                 (F.col("fetch_ok") & (F.col("_undecodable") | F.col(f"_doc.{CORRUPT}").isNotNull()))
