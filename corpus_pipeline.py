@@ -18,6 +18,7 @@ from ratewise.llm.pack import cut_documents, pack_pieces
 from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.tokens import tokenizer_path
 from ratewise.llm.toxicity import learn, remove_toxic
+from ratewise.operators.partitioning import fence
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Multi-line chunks stay where they stand first; documents of which nothing else remains go."""
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
-    return remove_repeated_chunks(docs).where(~F.coalesce(emptied, F.lit(False))).select(
+    # fenced: else Spark moves the filter below the cutting and repeats that for each condition
+    return fence(remove_repeated_chunks(docs)).where(~F.coalesce(emptied, F.lit(False))).select(
         *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
