@@ -14,6 +14,9 @@ blocks of columns, and only where a pair can still reach the threshold.
    in most lists, as the origin of edited copies is; then only documents that
    are still in different components meet.  A group of near copies thus costs
    about one pair for each document, and no link between components is missed.
+   These last pairs are weighed inside the join by their parities, 256 bits of
+   which an n-gram turns one: sets that differ in too many bits make no row,
+   so a large group of texts that are alike but not linked stays small.
    Pairs are dropped whose sizes, or whose number of differing blocks in a
    finer cut, rule the threshold out.
 4. The overlap of the remaining pairs is counted over their whole sets.
@@ -27,14 +30,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
 from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.words import BLOCK_BYTES, SPACED, blocks, find_words, hash_words, mix, shingles
 
-SETS = "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary, outline binary"
+PARITIES = [f"parity_{k}" for k in range(4)]
+SETS = ("doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary, outline binary, "
+        + ", ".join(f"{c} bigint" for c in PARITIES))
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +100,22 @@ def outlines(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]
     return out
 
 
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, 64 bits per column: whether an odd number of its n-grams fall on the bit."""
+    out = np.zeros((len(sizes), len(PARITIES)), np.uint64)
+    spot = mix(hashes ^ np.uint64(0xABCDEF)) >> np.uint64(32)
+    np.bitwise_xor.at(out, (np.repeat(np.arange(len(sizes)), sizes), (spot >> np.uint64(6)) % np.uint64(len(PARITIES))),
+                      np.uint64(1) << (spot & np.uint64(63)))
+    return out.view(np.int64)
+
+
+def _near_enough(percent: int) -> Column:
+    """Whether sizes and parities of the sets a and b allow a link: each n-gram in one set alone turns one bit."""
+    bits = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in PARITIES), F.lit(0))
+    return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+            & ((100 + percent) * bits <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
+
+
 def _may_link(percent: int):
     """Pairs that their sizes and the differing blocks of their outlines don't rule out."""
     def run(batches):
@@ -126,8 +147,9 @@ def _summarize(width: int, percent: int):
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").cast(pa.int64()), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints),
                  pa.array([keys[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary()),
-                 pa.array(outlines(hashes, sizes, percent), pa.binary())],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "lists", "outline"])
+                 pa.array(outlines(hashes, sizes, percent), pa.binary()),
+                 *(pa.array(column) for column in parities(hashes, sizes).T)],
+                names=["doc_id", "n_shingles", "print_a", "print_b", "lists", "outline", *PARITIES])
     return run
 
 
@@ -200,12 +222,13 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                          .agg(F.max(F.struct("entered", -F.col("id"))).alias("most"))
                          .select("key", (-F.col("most.col2")).alias("center")), "centers")
     known = work.store(filled.join(broadcast_if_small(entered), F.col("doc_id") == F.col("id"))
-                       .select("id", F.col("n_shingles").alias("size"), "outline").dropDuplicates(["id"]), "outlines")
+                       .select("id", F.col("n_shingles").alias("size"), "outline", *PARITIES).dropDuplicates(["id"]), "outlines")
+    outlined = known.select("id", "size", "outline")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole sets overlap enough: one set of each pair travels to the other."""
-        pairs = work.store(pairs.distinct().join(known.toDF("a", "a_size", "a_outline"), "a")
-                           .join(known.toDF("b", "b_size", "b_outline"), "b")
+        pairs = work.store(pairs.distinct().join(outlined.toDF("a", "a_size", "a_outline"), "a")
+                           .join(outlined.toDF("b", "b_size", "b_outline"), "b")
                            .mapInArrow(_may_link(percent), "a bigint, b bigint"), f"{name}-pairs")
         partners = work.store(pairs.groupBy(F.col("b").alias("id")).agg(F.collect_list("a").alias("partners")), f"{name}-partners")
         sent = (texts.join(broadcast_if_small(partners), F.col("doc_id") == F.col("id")).select("id", "partners", "text")
@@ -223,10 +246,12 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     placed = work.store(members.join(broadcast_if_small(found), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")), "placed")
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = placed.join(broadcast_if_small(open_lists.select("key")), "key", "left_semi")
-    others = left.toDF("key", "b", "b_component")
-    more = verified(left.toDF("key", "a", "a_component").join(others, "key")
-                    .where("a_component < b_component").select("a", "b"), "more")
+    left = (placed.join(broadcast_if_small(work.store(open_lists.select("key"), "open-lists")), "key", "left_semi")
+            .join(broadcast_if_small(work.store(known.select("id", "size", *PARITIES), "parities")), "id")
+            .select("key", "id", "component", "size", *PARITIES))
+    ones, others = (left.toDF("key", side, *(f"{side}_{c}" for c in left.columns[2:])) for side in "ab")
+    more = verified(ones.join(others, "key").where((F.col("a_component") < F.col("b_component")) & _near_enough(percent))
+                    .select("a", "b"), "more")
     found = connected_components(links.union(more), work, "components")
     return (sets.select("doc_id", *prints).join(classes, prints, "left")
             .join(found.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
