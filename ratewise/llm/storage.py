@@ -9,6 +9,8 @@ from ratewise.sources.tables import new_run_root
 
 #: Rows take several times the room of their files, and executors hold them beside their work.
 BROADCAST_FILE_BYTES = 8 << 20
+#: Drops a query's shuffle files when it ends; once its result is stored, nothing reads them again.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
@@ -22,8 +24,12 @@ class Workspace:
         self.folder = new_run_root(self.spark, job)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        path, before = f"{self.folder}/{name}", self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
