@@ -212,7 +212,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     prints = ["n_shingles", "print_a", "print_b"]
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = work.store(filled.groupBy(*prints).agg(F.min("doc_id").alias("id")), "classes")
-    chosen = filled.join(classes.select("id", *prints), [F.col("doc_id") == F.col("id"), *(
+    chosen = filled.join(broadcast_if_small(classes).select("id", *prints), [F.col("doc_id") == F.col("id"), *(
         filled[c] == classes[c] for c in prints)], "left_semi")
     members = chosen.select("doc_id", "lists").mapInArrow(_listed, "key bigint, id bigint")
     lists = work.store(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "lists")
