@@ -27,8 +27,6 @@ BUCKETS = 1 << 16
 #: N-grams that a bucket must hold before its own ratio outweighs the pull to one.
 EVIDENCE = 20
 THRESHOLD = -0.07
-#: At most so many trusted documents are used, chosen by a hash of their id.
-TRUSTED_DOCUMENTS = 20_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[^#*$%&|<>]+"
@@ -109,15 +107,14 @@ def judge_quality(documents: DataFrame, ratios: DataFrame, threshold: float = TH
                     (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score"))
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled as good, at most ``most`` of them."""
-    return (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document judged by the base rules and by its likeness to the documents labelled as good."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     trusted = trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumn("trusted", F.lit(True))
-    corpus = documents.join(F.broadcast(trusted), "doc_id", "left")
+    corpus = documents.join(trusted, "doc_id", "left")
     return judge_quality(documents, bucket_ratios(corpus))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from ratewise.llm.line_dedup import deduplicated_lines, remove_repeated_chunks
-from ratewise.llm.quality import base_rules, bucket_ratios, document_quality, judge_quality
+from ratewise.llm.quality import base_rules, bucket_ratios, document_quality, judge_quality, trusted_ids
 from tests.conftest import data_dir
 
 #: Texts made up for the test.
@@ -59,6 +59,11 @@ def test_score_is_the_mean_ratio(spark):
     assert judge_quality(corpus.limit(0), bucket_ratios(corpus.limit(0))).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    labels = spark.range(60_000).selectExpr("id div 2 as doc_id", "1 as quality")
+    assert trusted_ids(labels).count() == 30_000
+
+
 SHARED = "\n".join(f"shared line {k}" for k in range(30))
 DOCUMENTS = [(1, f"own start\n{SHARED}\nown end"), (2, f"other\nlines\nhere\n{SHARED}"), (3, SHARED), (4, None),
              (5, ""), (6, "single shared line"), (7, "single shared line"), (8, "\n\n\n\n"), (9, "\n\n\n\n"),
