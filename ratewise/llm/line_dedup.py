@@ -1,14 +1,15 @@
 """Line dedup: multi-line chunks that repeat anywhere in the corpus are kept once.
 
-A text's lines are cut into chunks where a rolling hash over neighbouring
-lines says so.  The borders depend on the lines around them alone, so a block
-of lines is cut alike wherever it stands, and an added line shifts no border
-further on.  A chunk of two or more lines with words that was seen before, in
-order of doc_id and place, is removed once its bytes are found equal to the
-first one's.  Single lines are never removed.
+Pairs of lines that follow each other, blank ones aside, are counted over the
+corpus.  A text is cut where pairs that repeat meet one that occurs once, so a
+repeated block of two lines or more is a chunk of its own.  Inside a block a
+rolling hash over neighbouring lines cuts further, so that blocks which repeat
+only in part have chunks in common.  A chunk of two or more lines with words that
+was seen before, in order of doc_id and place, is removed once its bytes are found
+equal to the first one's.  Single lines are never removed.
 
-Only hashes of chunks are shuffled to find repeats; texts travel once, to meet
-their document's marks.  Everything runs as DataFrame expressions.
+Only hashes of pairs and chunks are shuffled to find repeats; texts travel only to
+meet their document's marks.  Everything runs as DataFrame expressions.
 
 Null and empty texts stay as they are.  Rows that share a doc_id count as one
 document and don't repeat each other.  A row without doc_id is never changed.
@@ -21,27 +22,50 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.storage import Workspace, broadcast_if_small
 
-#: On average every so many lines a border is proposed; borders are two lines apart at least.
+#: On average every so many lines a border is proposed inside a block; borders are two lines apart at least.
 BORDER_EVERY = 2
 _LINES_WITH_WORDS = r"\S\s*\n\s*\S"
 
 
-def _chunked(rows: DataFrame, text: Column, every: int) -> DataFrame:
-    """Adds ``chunks``: the text cut at its borders; joined by line ends they give back the text."""
+def _paired(rows: DataFrame, text: Column) -> DataFrame:
+    """Adds ``lines``, ``filled``, the places of lines with words, and ``pairs``, a hash of each two that follow."""
     return (rows.withColumn("lines", F.split(text, "\n"))
-            .withColumn("hashes", F.expr("transform(lines, x -> xxhash64(x))"))
-            .withColumn("marks", F.expr(f"transform(hashes, (h, i) -> pmod(xxhash64(get(hashes, i - 1), h), {every}) = 0)"))
-            .withColumn("starts", F.expr("""filter(transform(marks, (m, i) -> i),
-                i -> i = 0 or get(marks, i - 1) and not coalesce(get(marks, i - 2), false))"""))
-            .withColumn("chunks", F.expr("""transform(starts, (s, k) -> array_join(
-                slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s), '\\n'))"""))
-            .drop("lines", "hashes", "marks", "starts"))
+            .withColumn("filled", F.expr(r"filter(transform(lines, (x, i) -> if(x rlike '\\S', i, null)), i -> i is not null)"))
+            .withColumn("pairs", F.expr("""transform(slice(filled, 2, greatest(size(filled) - 1, 0)),
+                (i, k) -> xxhash64(get(lines, get(filled, k)), get(lines, i)))""")))
+
+
+def repeated_pairs(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Per doc_id the sorted numbers ``repeated`` of its pairs of lines that occur more than once in the corpus."""
+    # the outer form: else Spark adds a filter on the pairs' number and finds them again for it
+    pairs = work.store(_paired(rows, F.col("text")).select("doc_id", F.posexplode_outer("pairs").alias("number", "pair"))
+                       .where("pair is not null"), "pairs")
+    often = work.store(pairs.groupBy("pair").count().where("count > 1").select("pair"), "repeated-pairs")
+    return work.store(pairs.join(broadcast_if_small(often), "pair").groupBy("doc_id")
+                      .agg(F.sort_array(F.collect_set("number")).alias("repeated")), "repeated")
 
 
-def repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFrame:
+def _chunked(rows: DataFrame, text: Column, every: int) -> DataFrame:
+    """Adds ``chunks``: the text cut at its borders; joined by line ends they give back the text.
+
+    ``rows`` has ``repeated`` from :func:`repeated_pairs`.
+    """
+    return (_paired(rows, text)
+            .withColumn("starts", F.expr(f"""array_sort(array_distinct(filter(concat(array(0),
+                transform(filter(repeated, (p, k) -> not get(repeated, k - 1) <=> p - 1), p -> get(filled, p)),
+                transform(filter(repeated, (p, k) -> not get(repeated, k + 1) <=> p + 1), p -> get(filled, p + 1) + 1),
+                transform(filter(repeated, (p, k) -> get(repeated, k - 3) <=> p - 3
+                    and pmod(get(pairs, p - 2), {every}) = 0 and pmod(get(pairs, p - 3), {every}) != 0),
+                    p -> get(filled, p))), i -> i < size(lines))))"""))
+            .withColumn("starts", F.coalesce("starts", F.array(F.lit(0))))
+            .withColumn("chunks", F.expr("""if(lines is null, null, transform(starts, (s, k) -> array_join(
+                slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s), '\\n')))"""))
+            .drop("lines", "filled", "pairs", "starts", "repeated"))
+
+
+def repeated_chunks(documents: DataFrame, pairs: DataFrame, work: Workspace, every: int = BORDER_EVERY) -> DataFrame:
     """Per doc_id with chunks to remove: their numbers and hashes in the array ``removed``."""
-    work = Workspace(documents, "line_dedup")
-    rows = documents.select("doc_id", "text").where("doc_id is not null")
+    rows = documents.select("doc_id", "text").join(broadcast_if_small(pairs), "doc_id")
     # the outer form: else Spark adds a filter on the chunks' number and cuts each text again for it
     found = work.store(_chunked(rows, F.col("text"), every)
                        .select("doc_id", F.posexplode_outer("chunks").alias("number", "chunk"))
@@ -61,8 +85,11 @@ def repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFram
 
 def remove_repeated_chunks(documents: DataFrame, every: int = BORDER_EVERY) -> DataFrame:
     """One row per document: ``row`` with its columns as they were, its new ``text``, n_chunks and n_removed."""
+    work = Workspace(documents, "line_dedup")
+    pairs = repeated_pairs(documents.select("doc_id", "text").where("doc_id is not null"), work)
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(broadcast_if_small(repeated_chunks(documents, every)), "doc_id", "left")
+    joined = (rows.join(broadcast_if_small(pairs), "doc_id", "left")
+              .join(broadcast_if_small(repeated_chunks(documents, pairs, work, every)), "doc_id", "left"))
     return (_chunked(joined, F.col("row.text"), every)
             .withColumn("left", F.expr("""if(removed is null, chunks, filter(chunks,
                 (c, i) -> not array_contains(removed, struct(i as number, xxhash64(c) as hash))))"""))

@@ -82,6 +82,18 @@ def test_repeated_blocks_are_kept_once(spark):
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_blocks_are_removed(spark):
+    """Made-up blocks of two to four lines, each in two documents between lines of their own."""
+    texts = {}
+    for k in range(60):
+        block = [f"block {k} line {n}" for n in range(2 + k % 3)]
+        for doc in (k, 100 + k):
+            texts[doc] = "\n".join([f"{doc} a", f"{doc} b", *block, *[""] * (doc // 100), f"{doc} c", f"{doc} d"])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in remove_repeated_chunks(docs).collect():
+        assert ("block" in r.text) == (r.row.doc_id < 100) and all(f"{r.row.doc_id} {x}" in r.text for x in "abcd")
+
+
 def test_rows_of_one_document_stay(spark):
     docs = spark.createDataFrame([(1, SHARED), (1, SHARED), (None, SHARED)], "doc_id long, text string")
     assert {r.text for r in remove_repeated_chunks(docs).collect()} == {SHARED}
