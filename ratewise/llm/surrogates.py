@@ -33,24 +33,48 @@ from ratewise.llm.words import blocks
 KEY_SETTING, SAMPLE_KEY = "spark.ratewise.surrogates.key", "only for trials"
 
 #: Common given names by script and gender.
-GIVEN_NAMES = [
-    ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Paul", "Hans", "Pierre", "Carlos"],
-    ["Mary", "Anna", "Maria", "Sarah", "Laura", "Julia", "Emma", "Sophie", "Claire", "Elena", "Ingrid", "Carmen"],
-    ["Иван", "Сергей", "Дмитрий", "Алексей", "Андрей", "Михаил", "Николай", "Павел", "Олег", "Юрий"],
-    ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана", "Юлия", "Вера"],
-]
+GIVEN_NAMES = [names.split() for names in (
+    """James John Robert Michael William David Thomas Peter Paul Hans Pierre Carlos Richard Joseph Charles Christopher
+    Daniel Matthew Anthony Steven Andrew Kenneth Joshua Kevin Brian George Edward Ronald Timothy Jason Jeffrey Ryan Jacob
+    Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Henry
+    Stefan Andreas Klaus Jürgen Wolfgang Uwe Bernd Matthias Markus Sebastian Florian Lukas Felix Jonas Heinz Günter Karl
+    Friedrich Jean Jacques Michel Philippe Nicolas Laurent François Olivier Julien Antoine Louis Luc Mathieu Guillaume José
+    Juan Luis Antonio Manuel Francisco Javier Miguel Pedro Jorge Alejandro Fernando Diego Sergio Pablo Rafael Mohammed Ahmed
+    Ali Omar Ivan Sergei Dmitri Alexei Andrei Marco Giovanni Giuseppe Luca Piotr Jan Lars Erik Raj Wei Hiroshi""",
+    """Mary Anna Maria Sarah Laura Julia Emma Sophie Claire Elena Ingrid Carmen Patricia Jennifer Linda Elizabeth Barbara
+    Susan Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah
+    Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Helen Nicole Samantha Katherine Christine Rachel Catherine Olivia
+    Ursula Monika Petra Sabine Renate Brigitte Andrea Claudia Susanne Heike Katrin Anja Lena Hannah Johanna Greta Marie
+    Nathalie Isabelle Sylvie Françoise Monique Camille Chloé Léa Manon Juliette Élodie Isabel Ana Lucía Marta
+    Pilar Cristina Sofía Paula Teresa Rosa Beatriz Fatima Aisha Natalia Olga Irina Tatiana Svetlana Giulia Chiara Francesca
+    Agnieszka Katarzyna Astrid Priya Mei Yuki""",
+    """Иван Сергей Дмитрий Алексей Андрей Михаил Николай Павел Олег Юрий Александр Владимир Евгений Виктор Игорь Максим
+    Артём Антон Роман Денис Кирилл Константин Василий Пётр Борис Григорий Степан Фёдор Илья Егор Никита Анатолий Валерий
+    Вячеслав Геннадий Леонид Станислав Тимур Руслан Вадим Виталий Даниил""",
+    """Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Юлия Вера Екатерина Анастасия Дарья Александра Людмила Галина
+    Марина Валентина Нина Ксения Полина Алина Виктория Евгения Оксана Лариса Тамара Зинаида Алла Маргарита Кристина Софья
+    Варвара Елизавета Вероника Диана Яна Раиса Лидия Антонина""")]
+#: Beginnings that tell the issuer of an access key; they stay.
+KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[srp]k[-_](?:live_|test_|proj-)?)"
 #: Forms of address that a surname follows.
 TITLES = {"Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа"}
 #: Letters that stand for each other: vowels and consonants of each script.
 LETTERS = ["aeiou", "bcdfghklmnprstvz", "аеиоуя", "бвгдзклмнпрст", "0123456789"]
 
-_ENTITY = re.compile(r"""
+_ENTITY = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
-  | (?P<card>(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d))
-  | (?P<secret>(?<![0-9A-Za-z])(?=[A-F]*[a-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))
+  | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\d]|\.\d))
+  | (?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d))
+  | (?P<national>(?<![\w.+/-])(?:
+        (?:[18][ .-]?)?(?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-])\d{{3}}[ .-](?:\d{{4}}|\d{{2}}[ .-]\d{{2}})
+      | 0\d(?:[ .-]\d{{2}}){{4}}
+      | \(?0\d{{2,4}}\)?[ /-]{{1,3}}\d{{3,4}}[ -]?\d{{2,5}})(?![\w-]|\.\d))
+  | (?P<card>(?<!\d)\d{{4}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}}(?!\d))
+  | (?P<secret>(?<![0-9A-Za-z])(?=[A-F]*[a-f]*\d)(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
+  | (?P<token>(?<![\w/+-])(?:{KEY_PREFIX}[\w-]{{16,}}
+      | (?=[A-Z\d]*[a-z])(?=[a-z\d]*[A-Z])(?=[A-Za-z]*\d)[A-Za-z\d+/]{{24,}}={{0,2}})(?![\w/+-]))
   | (?P<name>\b[^\W\d_a-zа-я]\w+)(?=\.?[ ](?P<last>[^\W\d_a-zа-я][\w'’-]+))""", re.VERBOSE)
+_KINDS = {"national": "phone", "token": "secret"}
 _GROUP = {name: group for group in GIVEN_NAMES for name in group}
 _KIND = {letter: letters for letters in LETTERS for letter in letters}
 _KIND |= {letter: LETTERS[0] for letter in "äöüáéíóúàèêëîïôûùyåæø"} | {letter: LETTERS[1] for letter in "jqwxßñç"}
@@ -61,7 +85,7 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of every entity; a person's given name and surname are two."""
     for match in _ENTITY.finditer(text):
         if not (first := match["name"]):
-            yield match.start(), match.end(), match.lastgroup
+            yield match.start(), match.end(), _KINDS.get(match.lastgroup, match.lastgroup)
             continue
         if first in _GROUP:
             yield match.start(), match.end(), "given"
@@ -100,6 +124,9 @@ def surrogate(kind: str, entity: str, key: str, draw: int = 0) -> str:
         return order[(order.index(entity) + 1) % len(order)]
     if kind == "address":
         return ".".join(str(1 + b % 254) for b in noise[:4])
+    if kind == "secret" and not re.fullmatch("[0-9a-f]+|[0-9A-F]+", entity):
+        fixed = re.match(f"{KEY_PREFIX}?", entity).end()
+        return entity[:fixed] + _redraw(entity[fixed:], noise)
     if kind == "secret":
         new = noise.hex()[:len(entity)].ljust(len(entity), "0")
         return new.upper() if entity.isupper() else new
