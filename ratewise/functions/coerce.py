@@ -16,11 +16,13 @@ ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def coerce_date(c: Column, source_type: T.DataType) -> Column:
-    """A date column from a date, a timestamp or days since 1970-01-01."""
+    """A date column from a date, a timestamp (its UTC day), ISO text or days since 1970-01-01."""
     if isinstance(source_type, T.DateType):
         return c
-    if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.to_date(c)
+    if isinstance(source_type, (T.TimestampNTZType, T.StringType)):
+        return c.try_cast("date")
+    if isinstance(source_type, T.TimestampType):
+        return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
     return F.date_from_unix_date(c.cast("int"))
 
 

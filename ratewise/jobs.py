@@ -4,7 +4,8 @@ Each job takes a Spark session and a folder holding the Parquet inputs
 ``rate_docs``, ``rate_feed``, ``alert_log``, ``currency_dim`` and
 ``calendar_days``, and returns a DataFrame.  Jobs that maintain tables write
 them under a fresh folder below the session's shared checkpoint folder and
-return what they stored; report jobs return a plan over the inputs.
+return what they stored.  Reports that use landing or the mart more than once
+store it there first, so that the feed is decoded once.
 """
 
 from __future__ import annotations
@@ -18,22 +19,29 @@ from ratewise import schemas as S
 from ratewise.functions.calendar import date_key
 from ratewise.operators import cdc
 from ratewise.operators import quality as Q
-from ratewise.operators.latest import latest_per_key
 from ratewise.plans import alerts as A
 from ratewise.plans import feed_audit as FA
 from ratewise.plans import ingest as I
 from ratewise.plans import mart as M
+from ratewise.plans import rates as R
+from ratewise.plans import revisions as RV
 from ratewise.plans import stage as ST
 from ratewise.plans import star
 from ratewise.plans.warehouse import RateWarehouse
 from ratewise.sources import feed as FD
 from ratewise.sources.federation import stage_mart_comparison
-from ratewise.sources.tables import new_run_root
+from ratewise.sources.tables import TableStore, new_run_root
 from ratewise.sources.xml_rates import MAX_CHAR_CODE
+from ratewise.streaming.follow import follow_changes, publish_changes
 
 FEED_FILE = "rate_feed.parquet"
 SPLIT_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FIRST_RUN_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# The time these jobs count as the present: when documents are loaded, and when alerts are raised.
+LOAD_TIME = datetime(2027, 1, 2, 6, tzinfo=timezone.utc)
+ALERT_TIME = datetime(2027, 1, 2, 7, tzinfo=timezone.utc)
+# Up to here changes are in the mart that the refresh job starts from; documents up to here are archived.
+REFRESH_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 # ---- inputs -----------------------------------------------------------------
@@ -64,9 +72,21 @@ def calendar_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landing as a plan, for reports that read it once."""
     return ST.landing_from_feed(rate_feed(spark, sf_dir))
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, into a fresh folder."""
+    path = new_run_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _stored_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _stored(_landing(spark, sf_dir), "landing")
+
+
 def _seeded(spark: SparkSession, sf_dir: str, job: str, alerts: bool = False) -> RateWarehouse:
     wh = RateWarehouse(spark, new_run_root(spark, job))
     return wh.seed(currency_dim(spark, sf_dir), calendar_days(spark, sf_dir),
@@ -104,10 +124,35 @@ def restated_document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return I.restated_rates(rate_docs(spark, sf_dir))
 
 
+def document_restatement_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, the share of rate days whose published rates a later request changed."""
+    return I.restatement_rate(rate_docs(spark, sf_dir))
+
+
+def follow_changes_after_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A follower's copy of raw after a snapshot and the streamed changes of two more loads."""
+    root = new_run_root(spark, "follow")
+    wh, follower = RateWarehouse(spark, f"{root}/warehouse"), TableStore(spark, f"{root}/follower")
+    requested, start = F.col("requested_at"), F.lit(datetime(1970, 1, 1, tzinfo=timezone.utc))
+    for now, end in ((FIRST_RUN_TIME, FIRST_RUN_TIME), (REFRESH_TIME, REFRESH_TIME), (LOAD_TIME, None)):
+        later = requested >= start
+        wh.ingest(rate_docs(spark, sf_dir).where(later if end is None else later & (requested < F.lit(end))), now)
+        publish_changes(wh.store, f"{root}/changes")
+        copy = follow_changes(follower, f"{root}/changes", f"{root}/checkpoint")
+        start = F.lit(end)
+    return copy
+
+
+def reconcile_documents_with_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys on which the rates from documents and the replicated stage disagree."""
+    return RV.stage_differences(I.raw_from_documents(rate_docs(spark, sf_dir), LOAD_TIME),
+                                ST.stage_from_feed(rate_feed(spark, sf_dir)))
+
+
 def ingest_rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All archived documents upserted into a fresh raw table, later requests winning."""
     wh = RateWarehouse(spark, new_run_root(spark, "ingest"))
-    return wh.ingest(rate_docs(spark, sf_dir))
+    return wh.ingest(rate_docs(spark, sf_dir), LOAD_TIME)
 
 
 def _two_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,18 +166,14 @@ def ingest_rate_documents_incremental(spark: SparkSession, sf_dir: str) -> DataF
     wh = RateWarehouse(spark, new_run_root(spark, "ingest-incremental"))
     first, second = _two_runs(rate_docs(spark, sf_dir))
     wh.ingest(first, FIRST_RUN_TIME)
-    return wh.ingest(second, I.DEFAULT_LOAD_TIME)
+    return wh.ingest(second, LOAD_TIME)
 
 
 def _raw_states(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Raw after the first incremental run, and after the second, as plans."""
+    """Raw after the first incremental run, and after the second."""
     first, second = _two_runs(rate_docs(spark, sf_dir))
-    before = I.raw_from_documents(first, FIRST_RUN_TIME)
-    updates = I.raw_updates(second, I.DEFAULT_LOAD_TIME)
-    after = latest_per_key(
-        before.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1))),
-        I.RAW_KEY, ["_new"]).drop("_new")
-    return before, after
+    before = _stored(I.raw_from_documents(first, FIRST_RUN_TIME), "raw-before")
+    return before, _stored(I.newest(before, I.raw_updates(second, LOAD_TIME), I.RAW_KEY), "raw-after")
 
 
 def derive_raw_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,7 +206,7 @@ def snapshot_then_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stage_raw_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw rows encoded as change records and decoded back as the stage reads them."""
-    raw = I.raw_from_documents(rate_docs(spark, sf_dir))
+    raw = I.raw_from_documents(rate_docs(spark, sf_dir), LOAD_TIME)
     fits = raw.where(F.coalesce(F.char_length("num_code"), F.lit(0)) <= MAX_CHAR_CODE)
     records = cdc.to_envelopes(cdc.snapshot_events(fits, seq=0))
     decoded = FD.valid_upserts(records)
@@ -175,7 +216,7 @@ def stage_raw_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mart_from_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """XML documents to raw, raw snapshot to stage, then the star schema and mart."""
     wh = _seeded(spark, sf_dir, "mart-from-documents")
-    raw = wh.ingest(rate_docs(spark, sf_dir))
+    raw = wh.ingest(rate_docs(spark, sf_dir), LOAD_TIME)
     wh.replicate_batch(cdc.to_envelopes(cdc.snapshot_events(raw, seq=0)))
     return wh.refresh_from_stage()
 
@@ -223,6 +264,11 @@ def feed_rejects_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FA.rejects_by_month(rate_feed(spark, sf_dir))
 
 
+def rate_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every rate the stage ever showed, with the period in which it showed it."""
+    return RV.rate_revisions(rate_feed(spark, sf_dir))
+
+
 # ---- landing and dimensions -------------------------------------------------
 
 def load_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -248,6 +294,14 @@ def build_currency_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.build_dim_currency()
 
 
+def build_currency_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The currency dimension with history (type 2): each run of equal attributes and the days it holds for."""
+    wh = RateWarehouse(spark, new_run_root(spark, "currency-history"))
+    wh.replicate_batch(rate_feed(spark, sf_dir))
+    wh.load_landing()
+    return wh.build_currency_history()
+
+
 def build_rate_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily rate fact (date key, surrogate currency key, rate at 4 decimals), rebuilt in full."""
     wh = _seeded(spark, sf_dir, "fact")
@@ -275,7 +329,7 @@ def check_fact_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_currency_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Constraint violations of the rebuilt currency dimension; empty means it may be written."""
-    dim = star.build_dim_currency(_landing(spark, sf_dir), currency_dim(spark, sf_dir))
+    dim = star.build_dim_currency(_stored_landing(spark, sf_dir), currency_dim(spark, sf_dir))
     return Q.currency_dimension_violations(dim)
 
 
@@ -287,7 +341,7 @@ def new_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def new_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Codes absent from the currency dimension with the keys and attributes they will receive."""
-    return star.new_currencies(_landing(spark, sf_dir), currency_dim(spark, sf_dir))
+    return star.new_currencies(_stored_landing(spark, sf_dir), currency_dim(spark, sf_dir))
 
 
 def currency_attribute_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -323,17 +377,34 @@ def incremental_dimension_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     attributes of the last day it appeared.  That outcome is computed in one
     pass rather than one job per day.
     """
-    return star.build_dim_currency(_landing(spark, sf_dir), currency_dim(spark, sf_dir),
+    return star.build_dim_currency(_stored_landing(spark, sf_dir), currency_dim(spark, sf_dir),
                                    key_order=("first_date", "char_code"))
 
 
+# ---- rates per unit -----------------------------------------------------------
+
+def daily_rates_in_force(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each currency's rate per unit for every calendar day between its first and last quote."""
+    return R.rates_in_force(_landing(spark, sf_dir))
+
+
+def monthly_rate_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Opening, closing, lowest, highest and average rate per currency and month."""
+    return R.monthly_summary(_landing(spark, sf_dir))
+
+
+def suspect_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored rates that look wrong: zeros, and moves far beyond the currency's usual size."""
+    return R.suspect_rates(_stored_landing(spark, sf_dir))
+
+
 # ---- fact, mart and reports -------------------------------------------------
 
-def _mart_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    landing = _landing(spark, sf_dir)
+def _mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    landing = _stored_landing(spark, sf_dir)
     dim_date = star.build_dim_date(landing, calendar_days(spark, sf_dir))
     dim_currency = star.build_dim_currency(landing, currency_dim(spark, sf_dir))
-    return M.build_mart(star.build_fact(landing, dim_currency), dim_date, dim_currency)
+    return _stored(M.build_mart(star.build_fact(landing, dim_currency), dim_date, dim_currency), "mart")
 
 
 def build_fx_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -341,39 +412,49 @@ def build_fx_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _built_warehouse(spark, sf_dir, "mart").table("mart")
 
 
+def refresh_mart_after_corrections(spark: SparkSession, sf_dir: str, since: datetime = REFRESH_TIME) -> DataFrame:
+    """The stored mart of an earlier moment brought up to date; returns the rates that this added or altered."""
+    wh, feed = _seeded(spark, sf_dir, "mart-refresh"), rate_feed(spark, sf_dir)
+    received = F.col("timestamp") < F.lit(since)
+    wh.replicate_batch(feed.where(received))
+    wh.refresh_from_stage()
+    wh.replicate_batch(feed.where(~received))
+    return wh.refresh_mart()
+
+
 def latest_mart_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest day in the mart, the day the alert run examines."""
-    return M.latest_day(_mart_plan(spark, sf_dir))
+    return M.latest_day(_mart(spark, sf_dir))
 
 
 def large_moves_all_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every mart row whose change ratio reaches 2.0 in absolute value (the written rule over history)."""
-    return M.large_moves(_mart_plan(spark, sf_dir), "2.0")
+    return M.large_moves(_mart(spark, sf_dir), "2.0")
 
 
 def latest_day_moves_all_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every code that moved at least two percent on the mart's latest day."""
-    return M.latest_day_moves(_mart_plan(spark, sf_dir), "0.02")
+    return M.latest_day_moves(_mart(spark, sf_dir), "0.02")
 
 
 def latest_watchlist_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest quote of each watched code with its change, for a daily briefing."""
-    return M.latest_watchlist_rates(_mart_plan(spark, sf_dir))
+    return M.latest_watchlist_rates(_mart(spark, sf_dir))
 
 
 def rates_on_day(spark: SparkSession, sf_dir: str, day: str = "2026-06-01") -> DataFrame:
     """The mart's rate sheet for one day (default 2026-06-01); a day without quotes gives no rows."""
-    return M.rates_on_day(_mart_plan(spark, sf_dir), day)
+    return M.rates_on_day(_mart(spark, sf_dir), day)
 
 
 def quote_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quotes whose previous quote is more than one calendar day older."""
-    return M.quote_gaps(_mart_plan(spark, sf_dir))
+    return M.quote_gaps(_mart(spark, sf_dir))
 
 
 def alert_message_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alert message for every mart row that has a change ratio."""
-    return A.message_text(_mart_plan(spark, sf_dir))
+    return A.message_text(_mart(spark, sf_dir))
 
 
 def duplicate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -381,22 +462,27 @@ def duplicate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.duplicate_alerts(alert_log(spark, sf_dir))
 
 
+def recheck_logged_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logged alert beside the mart's present rates, to find those raised on rates corrected since."""
+    return RV.recheck_alerts(alert_log(spark, sf_dir), _mart(spark, sf_dir))
+
+
 def generate_fx_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts appended by the rule as written (ratio >= 2.0 on the latest day); returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alerts", alerts=True)
-    return wh.append_alerts(A.RULE_AS_WRITTEN)
+    return wh.append_alerts(A.RULE_AS_WRITTEN, ALERT_TIME)
 
 
 def generate_fx_alerts_intended(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts appended by the intended two-percent rule on the latest day; returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alerts-intended", alerts=True)
-    return wh.append_alerts(A.RULE_AS_INTENDED)
+    return wh.append_alerts(A.RULE_AS_INTENDED, ALERT_TIME)
 
 
 def alert_backfill_skip_existing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Intended-rule alerts over all history, skipping those already logged; returns the new rows."""
     wh = _built_warehouse(spark, sf_dir, "alert-backfill", alerts=True)
-    return wh.append_alerts(A.RULE_AS_INTENDED, backfill=True)
+    return wh.append_alerts(A.RULE_AS_INTENDED, ALERT_TIME, backfill=True)
 
 
 def ensure_alert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -409,13 +495,13 @@ def ensure_alert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nightly_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly chain from the streamed feed to alerts; returns the mart."""
     wh = _seeded(spark, sf_dir, "nightly", alerts=True)
-    return wh.nightly(f"{sf_dir}/{FEED_FILE}")
+    return wh.nightly(f"{sf_dir}/{FEED_FILE}", now=ALERT_TIME)
 
 
 def reload_after_empty_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chain rerun after stage is emptied; returns the surviving currency dimension."""
     wh = _seeded(spark, sf_dir, "reload-empty", alerts=True)
-    wh.nightly(f"{sf_dir}/{FEED_FILE}")
+    wh.nightly(f"{sf_dir}/{FEED_FILE}", now=ALERT_TIME)
     wh.empty_stage()
     wh.refresh_from_stage()
     return wh.table("dim_currency")

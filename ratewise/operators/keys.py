@@ -1,57 +1,37 @@
-"""Surrogate keys: consecutive numbers in a sort order, computed in parallel.
-
-A window ``row_number()`` without ``partitionBy`` moves every row into one
-task, so it is used only when Catalyst's size estimate of the input proves it
-small.  Otherwise rows are range-partitioned on the sort order and sorted
-within partitions; each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, row
-index in the lower 33 bits).  Per-partition counts (one number per
-partition) give each partition its offset.  The tagged rows are
-checkpointed first, so the numbering cannot change if tasks are re-run.
+"""Surrogate keys: consecutive numbers in a sort order, without sorting all rows in one task.
+
+Rows are ranked inside groups that follow each other in the order, such as
+days.  A group's first number comes from the sizes of the groups before it:
+only these sizes, one row per group, are summed up in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators.joins import estimated_bytes
-from ratewise.sources.tables import shared_root
 
-_ROW_BITS = 33
-# Inputs estimated at or below this size are numbered in one ordered task.
-SINGLE_TASK_BYTES = 16 * 1024 * 1024
+def greatest(df: DataFrame, column: str) -> Column:
+    """The greatest value of a column, 0 for an empty table, as a subquery that runs with its use."""
+    return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0))
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], start: Column | int,
-                name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], start: Column | int, name: str,
+                group: Column | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... following ``order``.
 
     ``order`` must be unique per row for the numbering to be deterministic.
-    ``start`` is an integer, or a one-value column such as a scalar subquery.
+    ``group`` never falls along the order and is never NULL; by default it is
+    the first column of the order.  Both the number of groups and their sizes
+    should be bounded, as those of days and of one day's rows are.
     """
-    spark: SparkSession = df.sparkSession
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    base = F.lit(start).cast("long") if isinstance(start, int) else start.cast("long")
-    if partitions is None and estimated_bytes(df) <= SINGLE_TASK_BYTES:
-        return df.withColumn(name, base + F.row_number().over(Window.orderBy(*order_cols)))
-    shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
-    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    return (tagged.join(F.broadcast(offset_df), "_pid")
-                  .withColumn(name, base + F.col("_off") + within + 1)
-                  .drop("_pid", "_mid", "_off"))
+    first = F.lit(start).cast("long") if isinstance(start, int) else start.cast("long")
+    grouped = df.withColumn("_group", F.col(order[0]) if group is None else group)
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (grouped.groupBy("_group").agg(F.count("*").alias("_size"))
+              .select("_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")))
+    ranked = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(*order)))
+    return (ranked.join(starts, "_group").withColumn(name, first + F.col("_before") + F.col("_rank"))
+            .drop("_group", "_before", "_rank"))

@@ -76,8 +76,12 @@ DIM_DATE_SPEC = TableSpec("dim_date", key=("date_key",),
 DIM_CURRENCY_SPEC = TableSpec("dim_currency", key=("currency_key",), unique=(("char_code",),),
                               not_null=("currency_key", "char_code", "name", "is_active"),
                               max_length={"char_code": 10, "num_code": 10, "name": 255})
+HISTORY_SPEC = TableSpec("currency_history", key=("currency_key",), unique=(("char_code", "valid_from"),),
+                         not_null=("currency_key", "char_code", "name", "is_active", "valid_from"))
 FACT_SPEC = TableSpec("fact", key=("date_key", "currency_key"),
                       not_null=("date_key", "currency_key", "rate_value", "load_dttm"))
+WIDE_FACT_SPEC = TableSpec("wide_fact", key=("date_key", "currency_key"),
+                           not_null=("date_key", "currency_key", "rate_value", "nominal", "load_dttm"))
 MART_SPEC = TableSpec("mart", key=("date_key", "char_code"),
                       not_null=("date_key", "full_date", "char_code", "currency_name", "nominal",
                                 "rate_value", "load_dttm"),

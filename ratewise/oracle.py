@@ -41,6 +41,13 @@ _RATIO_AS_PERCENT = "CAST(CAST(rate_change_pct * 100 AS DECIMAL(18, 4)) AS VARCH
 _LATEST_DAY = "full_date = (SELECT max(full_date) FROM mart)"
 _REPORT = "full_date, char_code, nominal, rate_value, rate_prev, rate_change_abs, rate_change_pct"
 
+# Differences and ratios of two tables of quotes, before and after a moment; their ratio to six decimals.
+_RATIO = """CASE WHEN {prev} <> 0 THEN CAST(sign({rate} - {prev}) * sign({prev})
+    * ((CAST(abs({rate} - {prev}) * 10000 AS HUGEINT) * 2000000 + CAST(abs({prev}) * 10000 AS HUGEINT))
+       // CAST(abs({prev}) * 20000 AS HUGEINT)) AS DECIMAL(18, 0)) * CAST(0.000001 AS DECIMAL(7, 6)) END"""
+_USABLE = """
+, usable AS (SELECT *, CAST(value AS DOUBLE) / nominal AS rate FROM landing WHERE value <> 0 AND nominal <> 0)"""
+
 # Final statements, each preceded by the shared blocks.
 FINAL_SELECTS = {
     "replicate_feed_to_stage": "SELECT * FROM stage",
@@ -144,6 +151,71 @@ SELECT {_DATE_KEY.format(d='l.rate_date')} AS date_key, CAST(c.currency_key AS I
 FROM landing l JOIN dim_currency c ON c.char_code = l.char_code""",
     "build_fx_mart": "SELECT * FROM mart",
     "nightly_warehouse_refresh": "SELECT * FROM mart",
+    "refresh_mart_after_corrections": f"""
+, stored AS (
+    SELECT rate_date AS full_date, char_code, CAST(value AS DECIMAL(18, 4)) AS rate,
+           lag(CAST(value AS DECIMAL(18, 4))) OVER (PARTITION BY char_code ORDER BY rate_date) AS prev
+    FROM (SELECT rate_date, char_code, max_by(value, seq) AS value FROM valid_upserts
+          WHERE broker_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL))
+SELECT m.full_date, m.char_code,
+       CASE WHEN s.rate IS NULL THEN 'new' WHEN s.rate <> m.rate_value THEN 'rate' ELSE 'previous' END AS change,
+       s.rate AS old_rate_value, m.rate_value, s.prev AS old_rate_prev, m.rate_prev,
+       CAST({_RATIO.format(rate='s.rate', prev='s.prev')} AS DECIMAL(18, 6)) AS old_rate_change_pct, m.rate_change_pct
+FROM mart m LEFT JOIN stored s USING (full_date, char_code)
+WHERE s.rate IS DISTINCT FROM m.rate_value OR s.prev IS DISTINCT FROM m.rate_prev""",
+    "daily_rates_in_force": _USABLE + """
+, days AS (
+    SELECT char_code, CAST(unnest(generate_series(min(rate_date), max(rate_date), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM usable GROUP BY char_code)
+SELECT d.char_code, d.day, u.rate_date AS quoted_on, u.nominal, u.value, u.rate AS rate_per_unit
+FROM days d ASOF JOIN usable u ON u.char_code = d.char_code AND u.rate_date <= d.day""",
+    "monthly_rate_summary": _USABLE + """
+SELECT char_code, CAST(date_trunc('month', rate_date) AS DATE) AS month, count(*) AS quotes,
+       arg_min(rate, rate_date) AS opening, arg_max(rate, rate_date) AS closing, min(rate) AS lowest,
+       max(rate) AS highest, avg(rate) AS average
+FROM usable GROUP BY 1, 2""",
+    "suspect_rates": _USABLE + """
+, moved AS (
+    SELECT u.char_code, u.rate_date, u.rate, p.rate AS prev_rate,
+           CASE WHEN u.value * p.nominal = p.value * u.nominal THEN 0 ELSE u.rate / p.rate - 1 END AS move
+    FROM usable u ASOF JOIN usable p ON p.char_code = u.char_code AND p.rate_date < u.rate_date),
+usual AS (SELECT char_code, median(abs(move)) AS usual_move FROM moved GROUP BY char_code)
+SELECT char_code, rate_date, 'jump' AS reason, rate, prev_rate, move, usual_move
+FROM moved JOIN usual USING (char_code) WHERE abs(move) > 5 * usual_move
+UNION ALL
+SELECT char_code, rate_date, 'zero', NULL, NULL, NULL, NULL FROM landing WHERE value = 0 OR nominal = 0""",
+    "build_currency_history": """
+, runs AS (
+    SELECT *, row_number() OVER (PARTITION BY char_code ORDER BY rate_date)
+              - row_number() OVER (PARTITION BY char_code, num_code, nominal, name ORDER BY rate_date) AS run
+    FROM landing),
+versions AS (SELECT char_code, num_code, nominal, name, min(rate_date) AS valid_from
+             FROM runs GROUP BY char_code, num_code, nominal, name, run)
+SELECT row_number() OVER (ORDER BY char_code, valid_from) AS currency_key, char_code, num_code, nominal, name,
+       valid_from = max(valid_from) OVER (PARTITION BY char_code) AS is_active, valid_from,
+       lead(valid_from) OVER (PARTITION BY char_code ORDER BY valid_from) - 1 AS valid_to
+FROM versions""",
+    "rate_revision_history": """
+, arrived AS (
+    SELECT rate_date, char_code, seq, nominal, value, min(broker_ts) AS known_from FROM valid_upserts GROUP BY ALL),
+shown AS (
+    SELECT * FROM arrived a WHERE NOT EXISTS (
+        SELECT 1 FROM arrived b WHERE b.rate_date = a.rate_date AND b.char_code = a.char_code AND b.seq > a.seq
+                                  AND b.known_from <= a.known_from)),
+starts AS (
+    SELECT * FROM shown
+    QUALIFY lag((nominal, value)) OVER (PARTITION BY rate_date, char_code ORDER BY seq) IS DISTINCT FROM (nominal, value))
+SELECT rate_date, char_code, CAST(row_number() OVER k AS INTEGER) AS revision, known_from,
+       lead(known_from) OVER k AS known_to, nominal, value
+FROM starts WINDOW k AS (PARTITION BY rate_date, char_code ORDER BY seq)""",
+    "recheck_logged_alerts": """
+SELECT a.alert_id, a.full_date, a.char_code,
+       CASE WHEN m.char_code IS NULL THEN 'no_quote'
+            WHEN a.rate_value = m.rate_value AND a.rate_prev IS NOT DISTINCT FROM m.rate_prev THEN 'unchanged'
+            ELSE 'restated' END AS status,
+       m.rate_value AS current_rate, m.rate_prev AS current_prev, m.rate_change_pct AS current_pct,
+       coalesce(abs(m.rate_change_pct) >= 0.02, false) AS still_moves
+FROM alert_log a LEFT JOIN mart m ON m.full_date = a.full_date AND m.char_code = a.char_code""",
     "latest_mart_day": "SELECT max(full_date) AS latest_day FROM mart",
     "large_moves_all_currencies": f"SELECT {_REPORT} FROM mart WHERE abs(rate_change_pct) >= 2.0",
     "latest_day_moves_all_currencies":

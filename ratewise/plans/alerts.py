@@ -14,19 +14,18 @@ filter and the message use the 6-decimal ratio, the stored ratio has 4.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.messages import alert_message, ratio_as_percent, ratio_as_written
-from ratewise.operators.keys import number_rows
+from ratewise.operators.keys import greatest, number_rows
 from ratewise.plans.mart import WATCHLIST, moves, on_latest_day
 from ratewise.schemas import ALERTS
 from ratewise.sources.tables import conform
 
 RULE_NAME = "DAILY_FX_MOVE_2PCT"
-DEFAULT_ALERT_TIME = datetime(2027, 1, 2, 7, 0, 0, tzinfo=timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,9 @@ RULE_AS_WRITTEN = AlertRule()
 RULE_AS_INTENDED = AlertRule(threshold="0.02", percent_message=True)
 
 
-def _max_alert_id(existing: DataFrame) -> int:
-    row = existing.agg(F.max("alert_id").alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
 def alert_rows(hits: DataFrame, existing: DataFrame, rule: AlertRule, now: datetime,
-               source_system: str = "spark", order: tuple[str, ...] = ("char_code",)) -> DataFrame:
-    """Alerts for mart rows ``hits``, numbered after the greatest existing id."""
+               source_system: str = "spark") -> DataFrame:
+    """Alerts for mart rows ``hits``, numbered by day and code after the greatest existing id."""
     ratio_text = (ratio_as_percent if rule.percent_message else ratio_as_written)(F.col("rate_change_pct"))
     now_lit = F.lit(now).cast("timestamp")
     shaped = hits.select(
@@ -56,7 +50,7 @@ def alert_rows(hits: DataFrame, existing: DataFrame, rule: AlertRule, now: datet
         F.col("rate_change_pct").cast("decimal(18,4)").alias("rate_change_pct_4"),
         alert_message(F.col("char_code"), ratio_text, F.col("rate_change_abs"),
                       F.col("full_date")).alias("rule_details"))
-    numbered = number_rows(shaped, list(order), _max_alert_id(existing), "alert_id")
+    numbered = number_rows(shaped, ["full_date", "char_code"], greatest(existing, "alert_id"), "alert_id")
     out = numbered.select(
         "alert_id", now_lit.alias("alert_dttm"), "full_date", "char_code", "rate_value", "rate_prev",
         "rate_change_abs", F.col("rate_change_pct_4").alias("rate_change_pct"),
@@ -72,9 +66,8 @@ def _candidates(mart: DataFrame, rule: AlertRule) -> DataFrame:
     return hits
 
 
-def daily_alerts(mart: DataFrame, existing: DataFrame, rule: AlertRule = RULE_AS_WRITTEN,
-                 now: datetime = DEFAULT_ALERT_TIME, source_system: str = "spark",
-                 skip_existing: bool = False) -> DataFrame:
+def daily_alerts(mart: DataFrame, existing: DataFrame, rule: AlertRule, now: datetime,
+                 source_system: str = "spark", skip_existing: bool = False) -> DataFrame:
     """New alerts for the mart's latest day; empty when there is no hit or no day."""
     hits = _candidates(on_latest_day(mart), rule)
     if skip_existing:
@@ -82,11 +75,11 @@ def daily_alerts(mart: DataFrame, existing: DataFrame, rule: AlertRule = RULE_AS
     return alert_rows(hits, existing, rule, now, source_system)
 
 
-def backfill_alerts(mart: DataFrame, existing: DataFrame, rule: AlertRule = RULE_AS_INTENDED,
-                    now: datetime = DEFAULT_ALERT_TIME, source_system: str = "spark") -> DataFrame:
+def backfill_alerts(mart: DataFrame, existing: DataFrame, rule: AlertRule, now: datetime,
+                    source_system: str = "spark") -> DataFrame:
     """Alerts over the whole history, skipping any already logged for day, code and rule."""
     hits = _not_logged(_candidates(mart, rule), existing, rule)
-    return alert_rows(hits, existing, rule, now, source_system, order=("full_date", "char_code"))
+    return alert_rows(hits, existing, rule, now, source_system)
 
 
 def _not_logged(hits: DataFrame, existing: DataFrame, rule: AlertRule) -> DataFrame:

@@ -11,120 +11,113 @@ restated day with fewer currencies keeps the missing ones.
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import request_date
 from ratewise.operators.latest import latest_per_key
-from ratewise.operators.quality import RAW_SPEC, require_valid
+from ratewise.operators.quality import RAW_SPEC
 from ratewise.schemas import RAW_COLUMNS
 from ratewise.sources.tables import PARTITION_COLUMNS, TableStore
-from ratewise.sources.xml_rates import document_items, item_reasons, parse_documents
+from ratewise.sources.xml_rates import document_items, parse_documents
 
-DEFAULT_LOAD_TIME = datetime(2027, 1, 2, 6, 0, 0, tzinfo=timezone.utc)
 RAW_KEY = ["rate_date", "char_code"]
 
 
-def parsed_items(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Every item of every well-formed fetched document, with a validity flag.
+def parsed_items(docs: DataFrame) -> DataFrame:
+    """Every item of every well-formed fetched document, with a validity flag."""
+    return document_items(parse_documents(docs))
 
-    ``parsed`` may carry ``parse_documents(docs)`` already computed.
-    """
-    items = document_items(parsed if parsed is not None else parse_documents(docs))
-    return items.withColumn("valid", F.size(item_reasons()) == 0)
+
+def _rejections(parsed: DataFrame) -> DataFrame:
+    return parsed.select("doc_id", "rate_date", "requested_at", F.explode("reasons").alias("reason"))
 
 
-def rejections(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def rejections(docs: DataFrame) -> DataFrame:
     """One row per refused document and distinct reason."""
-    parsed = parsed if parsed is not None else parse_documents(docs)
-    doc_level = parsed.where(~F.col("fetch_ok") | F.col("malformed")).select(
-        "doc_id", "rate_date", "requested_at",
-        F.when(~F.col("fetch_ok"), F.lit("fetch_failed")).otherwise(F.lit("malformed")).alias("reason"))
-    item_level = (document_items(parsed)
-                  .select("doc_id", "rate_date", "requested_at", F.explode(item_reasons()).alias("reason"))
-                  .distinct())
-    return doc_level.unionByName(item_level)
+    return _rejections(parse_documents(docs))
 
 
-def accepted_items(docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Items of the documents the ingest loads (all items valid, fetched, well-formed)."""
-    items = parsed_items(docs, parsed)
-    bad_docs = items.where(~F.col("valid")).select("doc_id").distinct()
-    return items.join(bad_docs, "doc_id", "left_anti")
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.size("reasons") == 0)
 
 
-def accepted_documents(docs: DataFrame) -> DataFrame:
-    """Documents the ingest loads, including those without items."""
-    parsed = parse_documents(docs).where(F.col("fetch_ok") & ~F.col("malformed"))
-    bad_docs = parsed_items(docs).where(~F.col("valid")).select("doc_id").distinct()
-    return parsed.select("doc_id", "rate_date", "requested_at").join(bad_docs, "doc_id", "left_anti")
+def accepted_items(docs: DataFrame) -> DataFrame:
+    """Items of the documents the ingest loads (all items valid, fetched, well-formed)."""
+    return document_items(_accepted(parse_documents(docs)))
 
 
-def raw_updates(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME,
-                parsed: DataFrame | None = None) -> DataFrame:
-    """The row each key receives from ``docs``: the last item of the last document."""
-    items = accepted_items(docs, parsed)
+def _updates(parsed: DataFrame, now: datetime) -> DataFrame:
     winners = latest_per_key(
-        items.select(*RAW_KEY, "num_code", "nominal", "name", "value", "requested_at", "doc_id", "item_pos"),
+        document_items(_accepted(parsed)).select(*RAW_KEY, "num_code", "nominal", "name", "value", "requested_at",
+                                                 "doc_id", "item_pos"),
         RAW_KEY, ["requested_at", "doc_id", "item_pos"])
     return winners.select("rate_date", "num_code", "char_code", "nominal", "name", "value",
                           F.lit(now).cast("timestamp").alias("load_dttm"))
 
 
-def ingest_documents(store: TableStore, docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def raw_updates(docs: DataFrame, now: datetime) -> DataFrame:
+    """The row each key receives from ``docs``: the last item of the last document."""
+    return _updates(parse_documents(docs), now)
+
+
+def newest(existing: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Both tables' rows by key; where both have one, the update stays."""
+    both = existing.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
+    return latest_per_key(both, key, ["_new"]).drop("_new")
+
+
+def ingest_documents(store: TableStore, docs: DataFrame, now: datetime) -> DataFrame:
     """Upsert ``docs`` into the stored raw table; returns the table as stored.
 
-    Documents are decoded and parsed once.  Refused documents are written
-    aside with their reasons.  Only partitions the documents touch are
+    Documents are parsed once, into a temporary table.  Refused documents are
+    written aside with their reasons.  Only partitions the documents touch are
     rewritten.  Running the same documents again with the same ``now``
     leaves the table unchanged.
     """
-    parsed = parse_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (rejections(docs, parsed).write
+    with store.scratch(parse_documents(docs), "documents") as parsed:
+        (_rejections(parsed).write
             .parquet(f"{store.root}/raw_rejects/{now.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"))
-        updates = store.with_partitions(raw_updates(docs, now, parsed))
-        if not store.exists("raw"):
-            store.publish_partitions(updates, "raw")
-            return store.read("raw")
-        existing = store.touched_rows("raw", updates).withColumn("_new", F.lit(0))
-        merged = latest_per_key(existing.unionByName(updates.withColumn("_new", F.lit(1))),
-                                RAW_KEY + PARTITION_COLUMNS, ["_new"])
-        staged = store.stage_copy(merged.drop("_new"), "raw")
-        require_valid(staged, RAW_SPEC)
-        store.publish_partitions(staged, "raw", cluster=False)
-        return store.read("raw")
-    finally:
-        parsed.unpersist()
-
-
-def raw_from_documents(docs: DataFrame, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+        store.merge("raw", _updates(parsed, now), lambda old, new: newest(old, new, RAW_KEY + PARTITION_COLUMNS),
+                    RAW_SPEC)
+    return store.read("raw")
+
+
+def raw_from_documents(docs: DataFrame, now: datetime) -> DataFrame:
     """The raw table that ingesting ``docs`` into an empty table gives, as a plan."""
     return raw_updates(docs, now).select(*RAW_COLUMNS)
 
 
-def restated_rates(docs: DataFrame) -> DataFrame:
-    """Rates that later requests of the same day changed.
+def _document_rates(docs: DataFrame) -> DataFrame:
+    """Per day and code, the first and the last rate that accepted documents gave, and how many differ.
 
-    Inside each accepted document the last item per code counts.  Decimals
-    compare by number.
+    Inside a document the last item per code counts.  Decimals compare by number.
     """
-    items = accepted_items(docs)
-    per_doc = latest_per_key(items.select("doc_id", "char_code", "rate_date", "requested_at", "item_pos", "value"),
-                             ["doc_id", "char_code"], ["item_pos"])
+    per_doc = latest_per_key(
+        accepted_items(docs).select("doc_id", "char_code", "rate_date", "requested_at", "item_pos", "value"),
+        ["doc_id", "char_code"], ["item_pos"])
     order = F.struct("requested_at", "doc_id")
-    return (per_doc.groupBy("rate_date", "char_code")
-            .agg(F.min_by("value", order).alias("first_value"),
-                 F.max_by("value", order).alias("final_value"),
-                 F.count(F.lit(1)).alias("documents"),
-                 F.count_distinct("value").alias("distinct_values"))
-            .where((F.col("documents") >= 2) & (F.col("distinct_values") > 1)))
+    return per_doc.groupBy("rate_date", "char_code").agg(
+        F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("final_value"),
+        F.count("*").alias("documents"), F.count_distinct("value").alias("distinct_values"))
 
 
-def catch_up_days(spark, docs: DataFrame, start: date | str = "2025-07-01",
+def restated_rates(docs: DataFrame) -> DataFrame:
+    """Rates that later requests of the same day changed."""
+    return _document_rates(docs).where(F.col("distinct_values") > 1)
+
+
+def restatement_rate(docs: DataFrame) -> DataFrame:
+    """Per month, the days with loaded rates and the share of them on which a later request changed any."""
+    days = _document_rates(docs).groupBy("rate_date").agg(F.max(F.col("distinct_values") > 1).alias("restated"))
+    return (days.groupBy(F.trunc("rate_date", "month").alias("month"))
+            .agg(F.count("*").alias("days"), F.count_if("restated").alias("restated_days"))
+            .withColumn("restatement_rate", F.col("restated_days") / F.col("days")))
+
+
+def catch_up_days(spark: SparkSession, docs: DataFrame, start: date | str = "2025-07-01",
                   end: date | str = "2027-01-01") -> DataFrame:
     """Every calendar day from ``start`` to ``end`` with its request parameter.
 
@@ -133,11 +126,9 @@ def catch_up_days(spark, docs: DataFrame, start: date | str = "2025-07-01",
     """
     days = spark.range(1).select(F.explode(F.sequence(F.lit(str(start)).cast("date"),
                                                       F.lit(str(end)).cast("date"))).alias("request_day"))
-    attempts = docs.groupBy(F.col("rate_date").alias("request_day")).agg(F.count(F.lit(1)).alias("attempts"))
-    loaded = (accepted_documents(docs).select(F.col("rate_date").alias("request_day")).distinct()
-              .withColumn("loaded", F.lit(True)))
-    return (days.join(attempts, "request_day", "left").join(loaded, "request_day", "left")
+    archived = (parse_documents(docs).groupBy(F.col("rate_date").alias("request_day"))
+                .agg(F.count("*").alias("attempts"), F.max(F.size("reasons") == 0).alias("loaded")))
+    return (days.join(archived, "request_day", "left")
             .select("request_day", request_date(F.col("request_day")).alias("date_req"),
-                    F.coalesce(F.col("loaded"), F.lit(False)).alias("loaded"),
-                    F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts")))
-
+                    F.coalesce("loaded", F.lit(False)).alias("loaded"),
+                    F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts")))

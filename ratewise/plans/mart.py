@@ -32,12 +32,14 @@ def build_mart(fact: DataFrame, dim_date: DataFrame, dim_currency: DataFrame) ->
         "currency_key", "char_code", F.col("name").alias("currency_name"), "nominal"))
     star = fact.join(days, "date_key", "inner").join(currencies, "currency_key", "inner")
     series = Window.partitionBy("currency_key").orderBy("full_date")
-    with_prev = star.withColumn("rate_prev", F.lag("rate_value").over(series))
-    return with_prev.select(
-        "date_key", "full_date", "char_code", "currency_name", "nominal", "rate_value", "rate_prev",
-        change_abs(F.col("rate_value"), F.col("rate_prev")).alias("rate_change_abs"),
-        change_ratio(F.col("rate_value"), F.col("rate_prev")).alias("rate_change_pct"),
-        "load_dttm").select(*MART_COLUMNS)
+    return with_changes(star.withColumn("rate_prev", F.lag("rate_value").over(series)))
+
+
+def with_changes(quotes: DataFrame) -> DataFrame:
+    """Mart rows of quotes that carry their previous rate: difference and ratio are added."""
+    rate, prev = F.col("rate_value"), F.col("rate_prev")
+    return quotes.withColumns({"rate_change_abs": change_abs(rate, prev),
+                               "rate_change_pct": change_ratio(rate, prev)}).select(*MART_COLUMNS)
 
 
 def latest_day(mart: DataFrame) -> DataFrame:

@@ -1,24 +1,24 @@
--- Mart: each fact row with its previous observation and exact changes (DuckDB).
--- The ratio is computed in integers and rounded half away from zero, since
--- DuckDB divides decimals as doubles.
-star AS (
-    SELECT f.date_key, dd.full_date, c.char_code, c.name AS currency_name, c.nominal,
-           f.rate_value, f.load_dttm, f.currency_key,
-           lag(f.rate_value) OVER (PARTITION BY f.currency_key ORDER BY dd.full_date) AS rate_prev
-    FROM fact f
-    JOIN dim_date dd ON dd.date_key = f.date_key
-    JOIN dim_currency c ON c.currency_key = f.currency_key
+-- Mart (DuckDB): landing quotes are paired with the quote before them, and then labelled from the dimension.
+-- DuckDB divides decimals as doubles, so the ratio is worked out in whole ten-thousandths of a rouble.
+quote_pairs AS (
+    SELECT quote.char_code, quote.rate_date, quote.load_dttm,
+           CAST(quote.value AS DECIMAL(18, 4)) AS rate_value, CAST(earlier.value AS DECIMAL(18, 4)) AS rate_prev
+    FROM landing quote ASOF LEFT JOIN landing earlier
+      ON earlier.char_code = quote.char_code AND earlier.rate_date < quote.rate_date
 ),
-star_ints AS (
-    SELECT *, CAST((rate_value - rate_prev) * 10000 AS HUGEINT) AS n,
-           CAST(nullif(rate_prev, 0) * 10000 AS HUGEINT) AS m
-    FROM star
+moves AS (
+    SELECT *, rate_value - rate_prev AS moved,
+           CAST(abs(rate_value - rate_prev) * 10000 AS HUGEINT) AS moved_units,
+           CAST(abs(rate_prev) * 10000 AS HUGEINT) AS prev_units
+    FROM quote_pairs
 ),
 mart AS (
-    SELECT date_key, full_date, char_code, currency_name, nominal, rate_value, rate_prev,
-           CAST(rate_value - rate_prev AS DECIMAL(18, 4)) AS rate_change_abs,
-           CAST(CAST(sign(n) * sign(m) * ((2 * abs(n) * 1000000 + abs(m)) // (2 * abs(m))) AS DECIMAL(18, 0))
-                * 0.000001 AS DECIMAL(18, 6)) AS rate_change_pct,
+    SELECT CAST(strftime(rate_date, '%Y%m%d') AS INTEGER) AS date_key, rate_date AS full_date, char_code,
+           label.name AS currency_name, label.nominal, rate_value, rate_prev,
+           CAST(moved AS DECIMAL(18, 4)) AS rate_change_abs,
+           CASE WHEN prev_units > 0 THEN
+               CAST(sign(moved) * sign(rate_prev) * ((moved_units * 2000000 + prev_units) // (prev_units * 2)) AS DECIMAL(18, 0))
+               * CAST(0.000001 AS DECIMAL(7, 6)) END::DECIMAL(18, 6) AS rate_change_pct,
            load_dttm
-    FROM star_ints
+    FROM moves JOIN dim_currency label USING (char_code)
 )

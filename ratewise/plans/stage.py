@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,36 +52,23 @@ def rejected_events(feed: DataFrame) -> DataFrame:
     return _rejected(feedlib.classified_events(feed))
 
 
+def _latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    return latest_per_key(stored.unionByName(updates), STAGE_KEY + PARTITION_COLUMNS, ["seq"])
+
+
 def upsert_stage(store: TableStore, feed_batch: DataFrame, batch_id: int | None = None) -> None:
     """Merge one batch of feed records into the stored stage table.
 
-    The batch is decoded once and kept for its two uses (setting aside bad
-    events, merging good ones).  Only the partitions the batch touches are read
-    and rewritten.  The merge is idempotent: re-running a batch, or
-    replaying older records, leaves the table unchanged because the highest
-    ``seq`` always wins.
+    The batch is decoded once, into a temporary table, for its two uses
+    (setting aside bad events, merging good ones).  Only the partitions the
+    batch touches are read and rewritten.  The merge is idempotent: re-running
+    a batch, or replaying older records, leaves the table unchanged because the
+    highest ``seq`` always wins.
     """
-    classified = feedlib.classified_events(feed_batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch = batch_id if batch_id is not None else f"adhoc-{uuid.uuid4().hex[:12]}"
-        rejects_path = f"{store.root}/stage_rejects/batch={batch}"
-        _rejected(classified).write.mode("overwrite").parquet(rejects_path)
-        winners = store.with_partitions(stage_from_events(_valid(classified)))
-        if not store.exists("stage"):
-            store.publish_partitions(winners, "stage")
-            return
-        existing_touched = store.touched_rows("stage", winners)
-        merged = latest_per_key(existing_touched.unionByName(winners), STAGE_KEY + PARTITION_COLUMNS, ["seq"])
-        staged = store.stage_copy(merged, "stage")
-        store.publish_partitions(staged, "stage", cluster=False)
-    finally:
-        classified.unpersist()
-
-
-def load_landing(store: TableStore) -> DataFrame:
-    """Reload landing with a full copy of stage; ``seq`` is not carried."""
-    stage = store.read("stage")
-    return store.overwrite(stage.drop("seq"), "landing")
+    batch = batch_id if batch_id is not None else f"adhoc-{uuid.uuid4().hex[:12]}"
+    with store.scratch(feedlib.classified_events(feed_batch), "events") as classified:
+        _rejected(classified).write.mode("overwrite").parquet(f"{store.root}/stage_rejects/batch={batch}")
+        store.merge("stage", stage_from_events(_valid(classified)), _latest)
 
 
 def landing_from_feed(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.calendar import calendar_row, date_key
 from ratewise.functions.numbers import round4
 from ratewise.operators.joins import maybe_broadcast
-from ratewise.operators.keys import number_rows
+from ratewise.operators.keys import greatest, number_rows
 from ratewise.schemas import DIM_CURRENCY, DIM_DATE
 from ratewise.sources.tables import conform
 
@@ -55,11 +55,6 @@ def currency_summary(landing: DataFrame) -> DataFrame:
                     "first_date", "last_date", "quotes"))
 
 
-def _max_key(dim_currency: DataFrame) -> int:
-    row = dim_currency.agg(F.max("currency_key").alias("k")).first()
-    return int(row["k"]) if row and row["k"] is not None else 0
-
-
 def new_currencies(landing: DataFrame, dim_currency: DataFrame,
                    key_order: tuple[str, ...] = ("char_code",),
                    summary: DataFrame | None = None) -> DataFrame:
@@ -71,7 +66,9 @@ def new_currencies(landing: DataFrame, dim_currency: DataFrame,
     summary = summary if summary is not None else currency_summary(landing)
     known = maybe_broadcast(dim_currency.select("char_code"))
     fresh = summary.join(known, "char_code", "left_anti")
-    keyed = number_rows(fresh, list(key_order), _max_key(dim_currency), "currency_key")
+    # codes are few, and their first letters split them into groups that follow code order
+    group = F.substring("char_code", 1, 1) if key_order[0] == "char_code" else F.col(key_order[0])
+    keyed = number_rows(fresh, key_order, greatest(dim_currency, "currency_key"), "currency_key", group)
     return keyed.select("char_code", "currency_key", "num_code", "nominal", "name",
                         F.col("first_date").alias("valid_from"))
 
@@ -127,6 +124,25 @@ def attribute_versions(landing: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("days")))
 
 
+def currency_history(landing: DataFrame) -> DataFrame:
+    """Currency dimension with history (type 2): one row per run of equal attributes in a code's quotes.
+
+    A return to earlier attributes is a version of its own.  Versions of a code
+    follow each other without gaps; the latest one is active and has no end.
+    Keys are numbered anew with each build, by code and first day.
+    """
+    series = Window.partitionBy("char_code").orderBy("rate_date")
+    attributes = F.struct("num_code", "nominal", "name")
+    before = landing.select("char_code", "rate_date", "num_code", "nominal", "name",
+                            F.lag(attributes).over(series).alias("before"))
+    # attributes are never NULL as a whole, so a code's first row differs from nothing
+    starts = before.where(~attributes.eqNullSafe(F.col("before"))).withColumn("next", F.lead("rate_date").over(series))
+    versions = starts.select("char_code", "num_code", "nominal", "name", F.col("next").isNull().alias("is_active"),
+                             F.col("rate_date").alias("valid_from"), F.date_sub("next", 1).alias("valid_to"))
+    keyed = number_rows(versions, ["char_code", "valid_from"], 0, "currency_key", F.substring("char_code", 1, 1))
+    return conform(keyed, DIM_CURRENCY)
+
+
 def quote_coverage(landing: DataFrame) -> DataFrame:
     """How completely each code is quoted between its first and last day.
 

@@ -49,6 +49,12 @@ RAW_COLUMNS = [f.name for f in RAW.fields]
 STAGE = T.StructType(_RATE_ROW + [T.StructField("seq", T.LongType(), False)])
 STAGE_COLUMNS = [f.name for f in STAGE.fields]
 
+# One change of raw: the row after it, what happened, and the number of the publication that told it.
+CHANGES = T.StructType(_RATE_ROW + [T.StructField("op", T.StringType(), False), T.StructField("seq", T.LongType(), False)])
+
+# A follower's copy of raw, with each row's last change and the numbers of all its changes.
+REPLICA = T.StructType(CHANGES.fields + [T.StructField("seqs", T.ArrayType(T.LongType()), False)])
+
 # Landing table: a full copy of stage without the log position.
 LANDING = RAW
 

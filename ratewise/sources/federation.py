@@ -39,5 +39,5 @@ def register_store_table(spark: SparkSession, path: str, schema, partitioned: bo
 
 def stage_mart_comparison(spark: SparkSession, stage_path: str, mart_path: str) -> DataFrame:
     stage_view = register_store_table(spark, stage_path, nullable(STAGE), partitioned=True)
-    mart_view = register_store_table(spark, mart_path, nullable(MART))
+    mart_view = register_store_table(spark, mart_path, nullable(MART), partitioned=True)
     return spark.sql(STAGE_MART_SQL.format(stage=stage_view, mart=mart_view))

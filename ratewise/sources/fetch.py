@@ -67,18 +67,20 @@ def _fetch_partition(fetcher: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Ite
     return run
 
 
+def requests(days: DataFrame, first_doc_id: int = 1) -> DataFrame:
+    """``doc_id``, ``rate_date`` and request parameter of each distinct day; ids follow the days."""
+    dates = days.select("rate_date").distinct().withColumn("date_req", request_date(F.col("rate_date")))
+    return number_rows(dates, ["rate_date"], first_doc_id - 1, "doc_id", F.trunc("rate_date", "month"))
+
+
 def fetch_documents(days: DataFrame, fetcher: Fetcher, tasks: int | None = None,
                     first_doc_id: int = 1) -> DataFrame:
-    """One archived-response row per requested day (schema of ``rate_docs``).
+    """One response row per requested day (schema of ``rate_docs``).
 
     ``days`` has a ``rate_date`` column; ``fetcher`` is an ``HttpFetcher``
     for the live service or any callable of the same shape.  Each day gets a
-    document id from ``first_doc_id`` on, in date order.
+    document id from ``first_doc_id`` on, in date order.  Every action on the
+    result sends the requests anew: store it before further use.
     """
-    spark = days.sparkSession
-    n = tasks or spark.sparkContext.defaultParallelism
-    keyed = (days.select("rate_date").distinct()
-             .withColumn("date_req", request_date(F.col("rate_date"))))
-    numbered = number_rows(keyed, ["rate_date"], first_doc_id - 1, "doc_id")
-    return (numbered.repartition(n, "rate_date")
+    return (requests(days, first_doc_id).repartition(tasks or days.sparkSession.sparkContext.defaultParallelism, "rate_date")
             .mapInPandas(_fetch_partition(fetcher), RATE_DOCS))

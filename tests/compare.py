@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("rate_docs", "rate_feed", "alert_log", "currency_dim", "calendar_days")
+TABLES = ("rate_docs", "rate_feed", "alert_log", "currency_dim", "calendar_days", "orders")
 
 
 def normalise(value):
@@ -17,7 +17,7 @@ def normalise(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, float):
-        return round(value, 9)
+        return float(f"{value:.12g}")
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     return value

@@ -17,7 +17,7 @@ def _short_codes(df):
 
 
 def test_wire_round_trip_returns_raw(spark):
-    raw = I.raw_from_documents(jobs.rate_docs(spark, FOLDER))
+    raw = I.raw_from_documents(jobs.rate_docs(spark, FOLDER), jobs.LOAD_TIME)
     back = jobs.stage_raw_round_trip(spark, FOLDER)
     got, expect = spark_rows(back), spark_rows(_short_codes(raw).select(*S.RAW_COLUMNS))
     assert expect and not diff(got, expect), diff(got, expect)
@@ -52,7 +52,7 @@ def test_derived_changes_match_a_plain_comparison(spark):
 
 def test_mart_from_documents_keeps_chain_invariants(spark):
     mart = jobs.mart_from_documents(spark, FOLDER)
-    raw = _short_codes(I.raw_from_documents(jobs.rate_docs(spark, FOLDER)))
+    raw = _short_codes(I.raw_from_documents(jobs.rate_docs(spark, FOLDER), jobs.LOAD_TIME))
     assert mart.count() == raw.count()
     firsts = mart.where(F.col("rate_prev").isNull()).groupBy("char_code").count()
     assert firsts.where(F.col("count") != 1).count() == 0

@@ -21,4 +21,4 @@ def test_unknown_parameter_is_refused(spark):
 
 def test_every_job_is_offered():
     jobs = available_jobs()
-    assert "build_fx_mart" in jobs and "rate_feed" not in jobs and len(jobs) == 49
+    assert "build_fx_mart" in jobs and "rate_feed" not in jobs and len(jobs) == 59

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewise import schemas as S
 from ratewise.plans import ingest as I
+from ratewise.sources.xml_rates import parse_documents
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -23,6 +24,8 @@ BASE_DOC = ('<?xml version="1.0" encoding="windows-1251"?>\n<ValCurs Date="05.07
             '<Name>Австралийский доллар</Name><Value>51,2500</Value></Valute>\n'
             '  <Valute><NumCode>999</NumCode><CharCode>ZZZ</CharCode></Valute>\n</ValCurs>')
 
+NOW = dt.datetime(2027, 1, 2, 6, tzinfo=dt.timezone.utc)
+
 
 def _docs(spark, bodies):
     rows = []
@@ -60,7 +63,7 @@ def test_repeats_unknown_elements_and_spaces(spark):
     docs = _docs(spark, [body])
     items = I.parsed_items(docs).orderBy("item_pos").collect()
     assert items[0]["value"] == Decimal("1.500000") and items[0]["name"] == "  Евро "
-    raw = I.raw_from_documents(docs).collect()
+    raw = I.raw_from_documents(docs, NOW).collect()
     assert len(raw) == 1 and raw[0]["value"] == Decimal("2.500000") and raw[0]["num_code"] == "2"
 
 
@@ -78,7 +81,7 @@ def test_invalid_item_rejects_the_whole_document(spark, item, reason):
     good = "<Valute><NumCode>2</NumCode><CharCode>EUR</CharCode><Name>y</Name><Value>1</Value></Valute>"
     docs = _docs(spark, [_wrap(good + f"<Valute>{item}</Valute>")])
     assert [r["reason"] for r in I.rejections(docs).collect()] == [reason]
-    assert I.raw_from_documents(docs).count() == 0
+    assert I.raw_from_documents(docs, NOW).count() == 0
 
 
 def test_invalid_utf8_body_is_malformed(spark):
@@ -92,15 +95,41 @@ def test_failed_fetch_malformed_and_empty_documents(spark):
                          BASE_DOC[:120], _wrap("")])
     reasons = sorted((r["doc_id"], r["reason"]) for r in I.rejections(docs).collect())
     assert reasons == [(1, "fetch_failed"), (2, "fetch_failed"), (3, "malformed")]
-    assert I.raw_from_documents(docs).count() == 0
-    assert [r["doc_id"] for r in I.accepted_documents(docs).collect()] == [4]
+    assert I.raw_from_documents(docs, NOW).count() == 0
+    assert [r["doc_id"] for r in parse_documents(docs).collect() if not r["reasons"]] == [4]
+
+
+_ITEM = "<Valute><NumCode>1</NumCode><CharCode>USD</CharCode><Name>x</Name><Value>1</Value></Valute>"
+
+
+@pytest.mark.parametrize("body, well_formed", [
+    (f"<Rates>{_ITEM}</Rates>", True),
+    (f"<Rates>{_ITEM}</Rates>junk", False),
+    (f"<Rates>{_ITEM}</Rates><Rates>{_ITEM}</Rates>", False),
+    (f'<r:Rates xmlns:r="urn:x">{_ITEM}</r:Rates> text', False),
+    (f"<ValCurs><!-- </ValCurs> -->{_ITEM}</ValCurs>", True),
+    (f"<ValCurs><Note><![CDATA[</ValCurs>]]></Note>{_ITEM}</ValCurs>", True),
+    (f"<ValCurs><ValCurs/>{_ITEM}</ValCurs>", True),
+    (f"<ValCurs a='>' b=\"/>\">{_ITEM}</ValCurs>\n<?end?><!-- <x> -->\n", True),
+    (f"<!DOCTYPE ValCurs [<!ELEMENT ValCurs ANY>]><ValCurs>{_ITEM}</ValCurs>", True),
+    (f"<ValCurs>{_ITEM}</ValCurs><![CDATA[ ]]>", False),
+    (f"<ValCurs>{_ITEM}</ValCurs><open", False),
+    (f"<ValCurs>{_ITEM}", False),
+    (f"junk<ValCurs>{_ITEM}</ValCurs>", False),
+    ("no markup", False),
+])
+def test_a_body_is_one_element_of_any_name(spark, body, well_formed):
+    # All bodies are made up.
+    reasons = [r["reason"] for r in I.rejections(_docs(spark, [body])).collect()]
+    assert reasons == ([] if well_formed else ["malformed"])
+    assert I.raw_from_documents(_docs(spark, [body]), NOW).count() == well_formed
 
 
 def test_later_request_wins_and_missing_codes_keep_rows(spark):
     first = _wrap("<Valute><NumCode>1</NumCode><CharCode>USD</CharCode><Name>a</Name><Value>80</Value></Valute>"
                   "<Valute><NumCode>2</NumCode><CharCode>EUR</CharCode><Name>b</Name><Value>90</Value></Valute>")
     later = _wrap("<Valute><NumCode>1</NumCode><CharCode>USD</CharCode><Name>a</Name><Value>81</Value></Valute>")
-    raw = {r["char_code"]: r["value"] for r in I.raw_from_documents(_docs(spark, [first, later])).collect()}
+    raw = {r["char_code"]: r["value"] for r in I.raw_from_documents(_docs(spark, [first, later]), NOW).collect()}
     assert raw == {"USD": Decimal("81.000000"), "EUR": Decimal("90.000000")}
 
 
@@ -168,10 +197,10 @@ def test_ingest_is_idempotent_and_incremental_matches_full(spark, tmp_path):
     split = F.lit("2025-01-01 00:00:00").cast("timestamp")
     first_now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     wh.ingest(docs.where(F.col("requested_at") < split), first_now)
-    once = sorted(tuple(r) for r in wh.ingest(docs.where(F.col("requested_at") >= split)).collect())
-    twice = sorted(tuple(r) for r in wh.ingest(docs.where(F.col("requested_at") >= split)).collect())
+    once = sorted(tuple(r) for r in wh.ingest(docs.where(F.col("requested_at") >= split), NOW).collect())
+    twice = sorted(tuple(r) for r in wh.ingest(docs.where(F.col("requested_at") >= split), NOW).collect())
     assert once == twice
-    full = sorted(tuple(r)[:-1] for r in I.raw_from_documents(docs).collect())
+    full = sorted(tuple(r)[:-1] for r in I.raw_from_documents(docs, NOW).collect())
     assert sorted(r[:-1] for r in once) == full
 
 
@@ -230,7 +259,7 @@ def test_archive_jobs_match_plain_python(spark, folder):
     raw = {}
     for d, items in accepted:
         for _, _, day, num, code, nominal, name, value, _ in items:
-            raw[(day, code)] = (day, num, code, nominal, name, value, I.DEFAULT_LOAD_TIME.replace(tzinfo=None))
+            raw[(day, code)] = (day, num, code, nominal, name, value, jobs.LOAD_TIME.replace(tzinfo=None))
     got_raw = [tuple(r) for r in jobs.ingest_rate_documents(spark, data_dir(folder)).collect()]
     assert not diff(got_raw, list(raw.values())), diff(got_raw, list(raw.values()))
 

@@ -30,6 +30,6 @@ def test_content_after_the_root(spark, tail, loads):
     store = TableStore(spark, new_run_root(spark, "tail"))
     docs = spark.createDataFrame([row], RATE_DOCS)
     for _ in range(2):
-        assert ingest_documents(store, docs).count() == loads
+        assert ingest_documents(store, docs, jobs.LOAD_TIME).count() == loads
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{store.root}/raw_rejects")
     assert rejected.count() == 2 * (1 - loads)

@@ -4,19 +4,20 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import cdc
 from ratewise.operators.joins import estimated_bytes, maybe_broadcast
-from ratewise.operators.keys import number_rows
+from ratewise.operators.keys import greatest, number_rows
 from ratewise.operators.latest import latest_per_key
 
 
-def test_parallel_numbering_matches_a_global_order(spark):
-    # Made-up codes; the range-partitioned path is forced with explicit partitions.
+def test_numbering_follows_the_order_across_groups(spark):
+    # Made-up codes in a scattered order.
     df = spark.range(0, 5000).select(F.concat(F.lit("C"), F.lpad((F.col("id") * 7919 % 5000).cast("string"), 5, "0"))
                                      .alias("code"))
-    spread = number_rows(df, ["code"], 100, "k", partitions=6)
-    rows = sorted((r["code"], r["k"]) for r in spread.collect())
-    assert [k for _, k in rows] == list(range(101, 5101))
-    single = number_rows(df, ["code"], 100, "k")
-    assert sorted((r["code"], r["k"]) for r in single.collect()) == rows
+    for group in (None, F.substring("code", 1, 4)):
+        rows = sorted((r["code"], r["k"]) for r in number_rows(df, ["code"], 100, "k", group).collect())
+        assert [k for _, k in rows] == list(range(101, 5101))
+    start = greatest(spark.range(8), "id")
+    assert sorted(r["k"] for r in number_rows(df.limit(3), ["code"], start, "k").collect()) == [8, 9, 10]
+    assert number_rows(df.limit(0), ["code"], greatest(df.limit(0), "code"), "k").count() == 0
 
 
 def test_latest_per_key_handles_a_hot_key(spark):

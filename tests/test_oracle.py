@@ -12,7 +12,7 @@ QUERIES = {name: sql for name, sql in oracle_queries().items() if hasattr(jobs,
 ODD = ["replicate_feed_to_stage", "decode_change_events", "feed_schema_violations", "captured_source_state",
        "ignored_deletes", "late_feed_events", "stage_as_of", "currency_attribute_versions",
        "check_fact_foreign_keys", "incremental_dimension_loads", "quote_gaps", "alert_message_text",
-       "latest_watchlist_rates", "duplicate_alerts"]
+       "latest_watchlist_rates", "duplicate_alerts", "rate_revision_history", "suspect_rates", "recheck_logged_alerts"]
 
 
 def _check(spark, name, folder):
@@ -35,19 +35,11 @@ def test_matches_oracle_odd(spark, name):
 
 
 def test_main_queries_return_rows(spark):
-    for name in ["build_fx_mart", "decode_change_events", "new_currencies", "quote_gaps"]:
+    for name in ["build_fx_mart", "decode_change_events", "new_currencies", "quote_gaps", "refresh_mart_after_corrections",
+                 "rate_revision_history", "suspect_rates", "build_currency_history", "alert_backfill_skip_existing"]:
         assert _check(spark, name, "sf0.01"), name
 
 
-@pytest.mark.parametrize("name", ["build_currency_dimension", "incremental_dimension_loads", "new_currencies",
-                                  "alert_backfill_skip_existing"])
-def test_key_assignment_matches_on_the_parallel_path(spark, monkeypatch, name):
-    # Force the range-partitioned numbering that large inputs take.
-    from ratewise.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_BYTES", -1)
-    _check(spark, name, "sf0.01")
-
-
 @pytest.mark.parametrize("name", ["build_fx_mart", "check_fact_foreign_keys", "new_dates", "latest_day_moves_all_currencies"])
 def test_results_do_not_depend_on_broadcast_joins(spark, monkeypatch, name):
     # No broadcast hints and no automatic broadcasts: every join is a shuffle join.
