@@ -1,7 +1,7 @@
 """Toxicity: averaged subword embeddings under a linear softmax, trained jointly.
 
-A document is a bag of its words and of the character n-grams inside and
-around them, all hashed to buckets with an embedding each.  The mean embedding
+A document is a bag of the character n-grams inside and at the borders of its
+words, all hashed to buckets with an embedding each.  The mean embedding
 goes through a linear softmax.  A misspelt word that was never seen shares
 n-grams with the known one and so lands near it.
 
@@ -15,6 +15,7 @@ no labelled document can be learned from, every score is 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,8 @@ FOLDS = 5
 RATE = 0.03
 #: Subwords in a smaller share of the training documents carry no weight.
 LEAST_SHARE = 0.005
+#: Texts scored at once; a byte takes about fifty bytes of memory meanwhile.
+SCORED_BYTES = 1 << 20
 SCORES = "doc_id bigint, score double"
 
 _SPACE, _LOWER = 0x20, np.arange(256, dtype=np.uint8)
@@ -42,8 +45,11 @@ _LOWER[0x41:0x5B] += 32
 _CLEAN = np.where(ALPHANUMERIC, np.arange(256), _SPACE).astype(np.uint8)[_LOWER]
 
 
-def subwords(column: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and document of every subword: n-grams with no border inside, and whole words."""
+def subwords(column: pa.Array, buckets: int = BUCKETS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket and document of every n-gram without a border inside, one size of n-grams after the other.
+
+    N-grams may begin or end at a border, so words of up to four letters are features as a whole.
+    """
     data, offsets = text_buffer(column)
     document = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(offsets))
     text = np.full(len(data) + len(column) + max(NGRAMS), _SPACE, np.uint8)
@@ -54,16 +60,13 @@ def subwords(column: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.n
     owner[:-1] = np.where(space[:-1], owner[1:], owner[:-1])  # a border before a word belongs to that word
     n = len(text) - max(NGRAMS) + 1
     rolling, inside = text[:n].astype(np.uint64) + np.uint64(1), np.ones(n, bool)
-    found, owners = [], []
     for size in range(2, max(NGRAMS) + 1):
         if size > 2:
             inside &= ~space[size - 2:size - 2 + n]
         rolling = rolling * np.uint64(0x100000001B3) + text[size - 1:size - 1 + n]
         if size in NGRAMS:
             at = np.flatnonzero(inside)
-            found.append((mix(rolling[at]) & np.uint64(buckets - 1)).astype(np.int32))
-            owners.append(owner[at])
-    return np.concatenate(found), np.concatenate(owners)
+            yield (mix(rolling[at]) & np.uint64(buckets - 1)).astype(np.int32), owner[at]
 
 
 @dataclass
@@ -74,9 +77,11 @@ class Model:
     bias: float
 
     def score(self, column: pa.Array) -> np.ndarray:
-        bucket, document = subwords(column, len(self.weights))
-        total = np.bincount(document, self.weights[bucket], len(column))
-        mean = total / np.maximum(np.bincount(document, minlength=len(column)), 1)
+        total, counts = np.zeros(len(column)), np.zeros(len(column), np.int64)
+        for bucket, document in subwords(column, len(self.weights)):
+            total += np.bincount(document, self.weights[bucket], len(column))
+            counts += np.bincount(document, minlength=len(column))
+        mean = total / np.maximum(counts, 1)
         return 1 / (1 + np.exp(-(mean + self.bias)))
 
 
@@ -91,7 +96,8 @@ def train(texts: list[str | None], labels: list[int], buckets: int = BUCKETS, se
         return Model(np.zeros(buckets), -np.inf)
     bags = []
     for text in texts:
-        bucket, counts = np.unique(subwords(pa.array([text], pa.string()), buckets)[0], return_counts=True)
+        found = np.concatenate([bucket for bucket, _ in subwords(pa.array([text], pa.string()), buckets)])
+        bucket, counts = np.unique(found, return_counts=True)
         bags.append((bucket, (counts / max(counts.sum(), 1)).astype(np.float32)))
     seen = np.bincount(np.concatenate([b for b, _ in bags]), minlength=buckets) >= max(3, LEAST_SHARE * len(y))
     bags = [(b[seen[b]], c[seen[b]]) for b, c in bags]
@@ -145,7 +151,7 @@ def _scorer(documents: DataFrame, model: Model):
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, limit=SCORED_BYTES):
             yield block, pa.array(shared.value.score(block.column("text")), pa.float64())
     return score
 
