@@ -38,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group of near copies stays, the one with the smallest id."""
     work = Workspace(docs, "near_copies")
     copies = work.store(link_documents(docs).where("component_id != doc_id").select(F.col("doc_id").alias("copy")), "copies")
-    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = broadcast_if_small(copies)
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
