@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.storage import Workspace, broadcast_if_small
+
 BUCKETS = 1 << 16
 #: N-grams that a bucket must hold before its own ratio outweighs the pull to one.
 EVIDENCE = 20
@@ -66,23 +68,21 @@ def bucket_ratios(corpus: DataFrame, buckets: int = BUCKETS, evidence: int = EVI
 def base_rules(documents: DataFrame) -> DataFrame:
     """doc_id, the words and the counts behind the base rules of each document.
 
-    For repeated three-word windows, the windows' hashes are sorted with their positions in the low bits, so that
-    equal ones are neighbours; each one found adds the words that the one before it doesn't cover.
+    For repeated three-word windows, the windows' hashes are sorted with their positions, so that equal ones are
+    neighbours; each one found adds the words that the one before it doesn't cover.
     """
     return (documents
             .select("doc_id", "text", words(F.col("text")).alias("words"),
                     F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
             .select("doc_id", "text", "words", "lines", F.expr("""transform(
                 slice(words, 1, greatest(size(words) - 2, 0)),
-                (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))""").alias("windows"),
-                    F.expr("length(bin(size(words)))").alias("bits"))
+                (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))""").alias("windows"))
             .withColumn("windows", F.expr("""if(size(array_distinct(windows)) < size(windows),
-                sort_array(transform(windows, (h, i) -> shiftleft(shiftright(h, bits), bits) | i)),
-                cast(array() as array<bigint>))"""))
+                sort_array(transform(windows, (h, i) -> struct(h as hash, cast(i as bigint) as place))),
+                cast(array() as array<struct<hash: bigint, place: bigint>>))"""))
             .withColumn("places", F.expr("""sort_array(transform(
-                filter(windows, (x, k) -> shiftright(x, bits) <=> shiftright(get(windows, k - 1), bits)
-                                       or shiftright(x, bits) <=> shiftright(get(windows, k + 1), bits)),
-                x -> x & (shiftleft(1L, bits) - 1)))"""))
+                filter(windows, (x, k) -> x.hash <=> get(windows, k - 1).hash or x.hash <=> get(windows, k + 1).hash),
+                x -> x.place))"""))
             .select("doc_id", "words",
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -107,14 +107,24 @@ def judge_quality(documents: DataFrame, ratios: DataFrame, threshold: float = TH
                     (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score"))
 
 
-def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Ids of all documents labelled as good."""
-    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+def with_trust(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with ``trusted``: whether their id is labelled as good.
+
+    Trusted ids are kept as bits, 4 kB for each range of 32,768 ids, so they can be broadcast for a long time
+    before texts would have to be shuffled to meet them.
+    """
+    good = labels.where("quality = 1 and doc_id is not null").groupBy(F.bitmap_bucket_number("doc_id").alias("id_range"))
+    ranges = Workspace(documents, "quality").store(
+        good.agg(F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits")), "trusted")
+    known = F.expr("""conv(hex(substring(bits, cast(bitmap_bit_position(doc_id) div 8 + 1 as int), 1)), 16, 10)
+                      & shiftleft(1, cast(bitmap_bit_position(doc_id) % 8 as int)) != 0""")
+    return (documents.withColumn("id_range", F.bitmap_bucket_number("doc_id"))
+            .join(broadcast_if_small(ranges), "id_range", "left")
+            .withColumn("trusted", F.coalesce(known, F.lit(False))).drop("id_range", "bits"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document judged by the base rules and by its likeness to the documents labelled as good."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    trusted = trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumn("trusted", F.lit(True))
-    corpus = documents.join(trusted, "doc_id", "left")
+    corpus = with_trust(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return judge_quality(documents, bucket_ratios(corpus))

@@ -8,12 +8,13 @@ from collections import Counter
 import pytest
 
 from ratewise.llm.line_dedup import deduplicated_lines, remove_repeated_chunks
-from ratewise.llm.quality import base_rules, bucket_ratios, document_quality, judge_quality, trusted_ids
+from ratewise.llm.quality import base_rules, bucket_ratios, document_quality, judge_quality, with_trust
 from tests.conftest import data_dir
 
 #: Texts made up for the test.
 TEXTS = ["", None, " \t\n", "a b c a b c a b c", "x y", "# $ word | <>", "l\nl\n l\nl\n\n", "a b c d",
-         "one two three four one two three", "w " * 30000, "é è\té è\né è é", "p\x1fq\x0bz", "a b c d a b c x b c d"]
+         "one two three four one two three", "w " * 30000, "é è\té è\né è é", "p\x1fq\x0bz", "a b c d a b c x b c d",
+         " ".join(map(str, range(200_000))) + " 7 8 9"]
 
 
 def base_counts(text):
@@ -60,8 +61,12 @@ def test_score_is_the_mean_ratio(spark):
 
 
 def test_every_trusted_document_counts(spark):
-    labels = spark.range(60_000).selectExpr("id div 2 as doc_id", "1 as quality")
-    assert trusted_ids(labels).count() == 30_000
+    ids = [*range(0, 70_000, 3), -1, -32_768, -40_000, 2**62, 32_767, 32_768, 32_769, 65_536]
+    labels = spark.createDataFrame([(i, 1) for i in ids + ids[:9]] + [(1, 0), (2, None), (None, 1)], "doc_id long, quality int")
+    docs = spark.createDataFrame([(i,) for i in [*range(-40_001, 70_000), 2**62, 2**62 + 1, None, 3, 3]], "doc_id long")
+    found = with_trust(docs, labels).collect()
+    assert len(found) == 110_006 and all(r.trusted == (r.doc_id in set_of_ids) for set_of_ids in [set(ids)] for r in found)
+    assert not any(r.trusted for r in with_trust(docs, labels.limit(0)).collect())
 
 
 SHARED = "\n".join(f"shared line {k}" for k in range(30))
