@@ -5,7 +5,7 @@ words, all hashed to buckets with an embedding each.  The mean embedding
 goes through a linear softmax.  A misspelt word that was never seen shares
 n-grams with the known one and so lands near it.
 
-Training runs in numpy on a bounded sample of labelled documents.  As the
+Training runs in numpy, in one task, on a bounded sample of labelled documents.  As the
 model is linear in the embeddings, scoring needs one number per bucket: each
 task adds these up over whole texts, and nothing is shuffled.
 
@@ -143,8 +143,20 @@ def learn(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
     chosen = (labels.where("toxic is not null and doc_id is not null").where(fold() != 0)
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy("doc_id", "text").select("text", "toxic").toArrow())
-    return train(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+            .repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic"))
+    fitted = rows.mapInArrow(_fit, "weights binary, bias double").first()
+    return Model(np.frombuffer(fitted.weights), fitted.bias) if fitted else train([], [])
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train in one task, whose input is bounded: the driver gets no texts, only the weights."""
+    texts, labels = [], []
+    for batch in batches:
+        texts += batch.column("text").to_pylist()
+        labels += batch.column("toxic").to_pylist()
+    model = train(texts, labels)
+    yield pa.RecordBatch.from_arrays([pa.array([model.weights.astype(np.float64).tobytes()]), pa.array([float(model.bias)])],
+                                     ["weights", "bias"])
 
 
 def _scorer(documents: DataFrame, model: Model):
