@@ -44,8 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int = END_ID, ca
         encoder, end = Encoder.of(shared.value), np.array([end_id], "<u4").tobytes()
         for block in blocks(batches):
             rows = []
-            for doc, raw in zip(block.column("doc_id").to_pylist(),
-                                encoder.encode([t or "" for t in block.column("text").to_pylist()])):
+            for doc, raw in zip(block.column("doc_id").to_pylist(), encoder.encode_column(block.column("text"))):
                 raw += end
                 total = len(raw) // 4
                 borders = [0, *range(total % capacity or capacity, total + 1, capacity)]

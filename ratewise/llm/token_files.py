@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import json
 import zlib
-from itertools import accumulate
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,14 @@ from ratewise.sources.tables import new_run_root
 END_ID = 1
 
 
-def _put(folder: str, name: str, parts: list[bytes]) -> None:
+@contextmanager
+def _file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A new file to write to, which gets its name once it is complete."""
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     own = f"{path}/_{name}.{TaskContext.get().taskAttemptId()}"
     with store.open_output_stream(own) as out:
-        for part in parts:
-            out.write(part)
+        yield out
     store.move(own, f"{path}/{name}")
 
 
@@ -64,19 +67,25 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches):
-        encoder, ids, lengths, names = Encoder.of(shared.value), [], [0], []
-        end = np.array([end_id], kind).tobytes()
-        for block in blocks(batches):
-            names += block.column("doc_id").to_pylist()
-            for raw in encoder.encode([t or "" for t in block.column("text").to_pylist()]):
-                ids += [np.frombuffer(raw, "<u4").astype(kind).tobytes(), end]
-                lengths.append(len(raw) // 4 + 1)
-        if names:
-            part = TaskContext.get().partitionId()
-            _put(folder, f"part-{part:06d}.ids", ids)
-            _put(folder, f"part-{part:06d}.offsets", [np.cumsum(lengths, dtype="<i8").tobytes()])
-            _put(folder, f"part-{part:06d}.documents", [np.array(names, "<i8").tobytes()])
-            yield pa.RecordBatch.from_pylist([{"part": part, "documents": len(names), "tokens": sum(lengths)}])
+        encoder, end = Encoder.of(shared.value), np.array([end_id], kind).tobytes()
+        own = blocks(batches)
+        first = next(own, None)
+        if first is None:
+            return
+        part, documents, tokens = TaskContext.get().partitionId(), 0, 0
+        name = f"part-{part:06d}"
+        with (_file(folder, f"{name}.ids") as ids, _file(folder, f"{name}.offsets") as offsets,
+              _file(folder, f"{name}.documents") as names):
+            offsets.write(np.zeros(1, "<i8").tobytes())
+            for block in chain([first], own):
+                encoded = encoder.encode_column(block.column("text"))
+                for raw in encoded:
+                    ids.write(np.frombuffer(raw, "<u4").astype(kind).tobytes() + end)
+                ends = tokens + np.cumsum([len(raw) // 4 + 1 for raw in encoded], dtype="<i8")
+                offsets.write(ends.tobytes())
+                names.write(block.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8").tobytes())
+                documents, tokens = documents + len(ends), int(ends[-1])
+        yield pa.RecordBatch.from_pylist([{"part": part, "documents": documents, "tokens": tokens}])
 
     parts = sorted(documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                    .mapInArrow(write, "part bigint, documents bigint, tokens bigint").collect())
