@@ -61,8 +61,9 @@ TITLES = {"Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor
 #: Letters that stand for each other: vowels and consonants of each script.
 LETTERS = ["aeiou", "bcdfghklmnprstvz", "аеиоуя", "бвгдзклмнпрст", "0123456789"]
 
-_ENTITY = re.compile(rf"""
-    (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
+#: No entity begins between two small letters, which spares most places of a text the other tests.
+_ENTITY = re.compile(rf"""(?!(?<=[a-z])[a-z])(?:
+    (?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)
   | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\d]|\.\d))
   | (?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d))
   | (?P<national>(?<![\w.+/-])(?:
@@ -73,7 +74,7 @@ _ENTITY = re.compile(rf"""
   | (?P<secret>(?<![0-9A-Za-z])(?=[A-F]*[a-f]*\d)(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
   | (?P<token>(?<![\w/+-])(?:{KEY_PREFIX}[\w-]{{16,}}
       | (?=[A-Z\d]*[a-z])(?=[a-z\d]*[A-Z])(?=[A-Za-z]*\d)[A-Za-z\d+/]{{24,}}={{0,2}})(?![\w/+-]))
-  | (?P<name>\b[^\W\d_a-zа-я]\w+)(?=\.?[ ](?P<last>[^\W\d_a-zа-я][\w'’-]+))""", re.VERBOSE)
+  | (?P<name>\b[^\W\d_a-zа-я]\w+)(?=\.?[ ](?P<last>[^\W\d_a-zа-я][\w'’-]+)))""", re.VERBOSE)
 _KINDS = {"national": "phone", "token": "secret"}
 _GROUP = {name: group for group in GIVEN_NAMES for name in group}
 _KIND = {letter: letters for letters in LETTERS for letter in letters}
