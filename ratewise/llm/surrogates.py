@@ -148,7 +148,8 @@ def surrogate(kind: str, entity: str, key: str, draw: int = 0) -> str:
         wanted = _valid_card(core)
         digits[-1] = next(d for d in "0123456789" if _valid_card("".join(digits[:-1]) + d) == wanted)
     new = iter(digits)
-    return re.sub(r"\d", lambda _: next(new), entity)
+    more = "".join(str(b % 10) for b in noise[-8:][:draw // 8]) if kind == "phone" else ""  # short numbers run out too
+    return re.sub(r"\d", lambda _: next(new), entity) + more
 
 
 def _entities(batches):
