@@ -7,7 +7,7 @@ number of sequences that a partition's lengths need.  Where the packing meets
 the bound it is optimal and stays, but for its emptiest sequence; partitions
 with a gap, and those emptiest sequences, give their documents back.  These
 are dealt anew over fewer partitions and packed again, as long as this saves
-sequences.
+sequences and at most ``ROUNDS`` times; what the last packing gives stays.
 
 Null texts count as empty: a document without tokens holds only the end id.
 Repeated ids and texts are packed like any others.
