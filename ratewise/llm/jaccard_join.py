@@ -14,7 +14,7 @@ blocks of columns, and only where a pair can still reach the threshold.
    in most lists, as the origin of edited copies is; then only documents that
    are still in different components meet.  A group of near copies thus costs
    about one pair for each document, and no link between components is missed.
-   These last pairs are weighed inside the join by their parities, 256 bits of
+   These last pairs are weighed inside the join by their parities, 1,024 bits of
    which an n-gram turns one: sets that differ in too many bits make no row,
    so a large group of texts that are alike but not linked stays small.
    Pairs are dropped whose sizes, or whose number of differing blocks in a
@@ -30,14 +30,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
 from ratewise.llm.storage import Workspace, broadcast_if_small
 from ratewise.llm.words import BLOCK_BYTES, SPACED, blocks, find_words, hash_words, mix, shingles
 
-PARITIES = [f"parity_{k}" for k in range(4)]
+PARITIES = [f"parity_{k}" for k in range(16)]
 SETS = ("doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, lists binary, outline binary, "
         + ", ".join(f"{c} bigint" for c in PARITIES))
 
@@ -201,6 +201,13 @@ def _count_overlaps(percent: int):
     return run
 
 
+def in_common(rows: DataFrame, column: str) -> DataFrame:
+    """Rows whose key also stands beside another value of ``column``; the rows are dealt by key only once."""
+    same = Window.partitionBy("key")
+    return (rows.withColumn("low", F.min(column).over(same)).withColumn("high", F.max(column).over(same))
+            .where("low < high").drop("low", "high"))
+
+
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every document.
 
@@ -214,9 +221,8 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     classes = work.store(filled.groupBy(*prints).agg(F.min("doc_id").alias("id")), "classes")
     chosen = filled.join(broadcast_if_small(classes).select("id", *prints), [F.col("doc_id") == F.col("id"), *(
         filled[c] == classes[c] for c in prints)], "left_semi")
-    members = chosen.select("doc_id", "lists").mapInArrow(_listed, "key bigint, id bigint")
-    lists = work.store(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "lists")
-    members = work.store(members.join(broadcast_if_small(lists), "key"), "members")
+    members = work.store(in_common(chosen.select("doc_id", "lists").mapInArrow(_listed, "key bigint, id bigint"), "id"),
+                         "members")
     entered = work.store(members.groupBy("id").agg(F.count("*").alias("entered")), "entered")
     centers = work.store(members.join(broadcast_if_small(entered), "id").groupBy("key")
                          .agg(F.max(F.struct("entered", -F.col("id"))).alias("most"))
@@ -243,11 +249,9 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     links = verified(members.join(broadcast_if_small(centers), "key").where("id != center").select(
         F.col("center").alias("a"), F.col("id").alias("b")), "first")
     found = connected_components(links, work, "first-components")
-    placed = work.store(members.join(broadcast_if_small(found), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")), "placed")
-    open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = (placed.join(broadcast_if_small(work.store(open_lists.select("key"), "open-lists")), "key", "left_semi")
-            .join(broadcast_if_small(work.store(known.select("id", "size", *PARITIES), "parities")), "id")
+    placed = work.store(in_common(members.join(broadcast_if_small(found), "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")), "component"), "placed")
+    left = (placed.join(broadcast_if_small(work.store(known.select("id", "size", *PARITIES), "parities")), "id")
             .select("key", "id", "component", "size", *PARITIES))
     ones, others = (left.toDF("key", side, *(f"{side}_{c}" for c in left.columns[2:])) for side in "ab")
     more = verified(ones.join(others, "key").where((F.col("a_component") < F.col("b_component")) & _near_enough(percent))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from ratewise.llm.jaccard_join import link_documents, linked_documents
+from ratewise.llm.jaccard_join import PARITIES, _near_enough, link_documents, linked_documents, parities
 from tests.conftest import data_dir
 
 
@@ -71,3 +71,15 @@ def test_made_up_chains_of_edits(spark):
         assert len({c for _, c in want.values()}) < len(rows) - 50
         assert got(link_documents(frame, width, percent)) == want
     assert link_documents(frame.limit(0)).count() == 0
+
+
+def test_texts_alike_but_not_linked_make_no_pairs(spark):
+    """Made-up sets that share 70 % of their union: none passes the join's condition, though all have lists in common."""
+    rng = np.random.default_rng(12)
+    shared = rng.integers(0, 2**63, 494, dtype=np.uint64)
+    sets = np.sort([np.concatenate((shared, rng.integers(0, 2**63, 106, dtype=np.uint64))) for _ in range(40)], axis=1)
+    sizes = np.full(40, 600)
+    rows = [(k, 600, *p) for k, p in enumerate(parities(sets.ravel(), sizes).tolist())]
+    a, b = (spark.createDataFrame(rows, ", ".join(f"{side}{c} long" for c in ("", "_size", *(f"_{p}" for p in PARITIES))))
+            for side in "ab")
+    assert a.join(b, a["a"] < b["b"]).where(_near_enough(85)).count() == 0
