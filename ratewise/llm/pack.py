@@ -30,6 +30,8 @@ from ratewise.sources.tables import new_run_root
 CAPACITY = 1024
 END_ID = 2
 PIECES_PER_PARTITION = 50_000
+#: Texts encoded at once; beside the tokenizer and the words it knows, a worker then needs little memory.
+ENCODED_BYTES = 1 << 20
 ROUNDS = 5
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -42,7 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int = END_ID, ca
 
     def cut(batches):
         encoder, end = Encoder.of(shared.value), np.array([end_id], "<u4").tobytes()
-        for block in blocks(batches):
+        for block in blocks(batches, limit=ENCODED_BYTES):
             rows = []
             for doc, raw in zip(block.column("doc_id").to_pylist(), encoder.encode_column(block.column("text"))):
                 raw += end

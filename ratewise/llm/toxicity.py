@@ -85,6 +85,43 @@ class Model:
         return 1 / (1 + np.exp(-(mean + self.bias)))
 
 
+@dataclass
+class Bags:
+    """Each document's different subwords and their shares, one document after the other.
+
+    Two long arrays go back to the system when training ends; thousands of short ones would stay with the worker.
+    """
+
+    bucket: np.ndarray
+    share: np.ndarray
+    offsets: np.ndarray
+    #: In how many documents each subword is.
+    documents: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], buckets: int) -> Bags:
+        most = sum(min(buckets, len(NGRAMS) * (len((text or "").encode()) + 2)) for text in texts)
+        bags = cls(np.empty(most, np.int32), np.empty(most, np.float32), np.zeros(len(texts) + 1, np.int64),
+                   np.zeros(buckets, np.int64))
+        for k, text in enumerate(texts):
+            found = np.concatenate([bucket for bucket, _ in subwords(pa.array([text], pa.string()), buckets)])
+            bucket, counts = np.unique(found, return_counts=True)
+            start = bags.offsets[k]
+            end = bags.offsets[k + 1] = start + len(bucket)
+            bags.bucket[start:end], bags.share[start:end] = bucket, counts / max(counts.sum(), 1)
+            bags.documents[bucket] += 1
+        return bags
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Drop all but the chosen subwords, in place."""
+        start = end = 0
+        for k, stop in enumerate(self.offsets[1:].tolist(), 1):
+            inside = chosen[self.bucket[start:stop]]
+            begin, end = end, end + int(inside.sum())
+            self.bucket[begin:end], self.share[begin:end] = self.bucket[start:stop][inside], self.share[start:stop][inside]
+            start, self.offsets[k] = stop, end
+
+
 def train(texts: list[str | None], labels: list[int], buckets: int = BUCKETS, seed: int = 0) -> Model:
     """Fit embeddings and softmax together on the cross-entropy.
 
@@ -94,13 +131,9 @@ def train(texts: list[str | None], labels: list[int], buckets: int = BUCKETS, se
     rng, y = np.random.default_rng(seed), np.array(labels, np.int64)
     if not len(y):
         return Model(np.zeros(buckets), -np.inf)
-    bags = []
-    for text in texts:
-        found = np.concatenate([bucket for bucket, _ in subwords(pa.array([text], pa.string()), buckets)])
-        bucket, counts = np.unique(found, return_counts=True)
-        bags.append((bucket, (counts / max(counts.sum(), 1)).astype(np.float32)))
-    seen = np.bincount(np.concatenate([b for b, _ in bags]), minlength=buckets) >= max(3, LEAST_SHARE * len(y))
-    bags = [(b[seen[b]], c[seen[b]]) for b, c in bags]
+    bags = Bags.of(texts, buckets)
+    seen = bags.documents >= max(3, LEAST_SHARE * len(y))
+    bags.keep(seen)
     rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     values = {"embeddings": rng.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32),
               "softmax": rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)}
@@ -111,9 +144,10 @@ def train(texts: list[str | None], labels: list[int], buckets: int = BUCKETS, se
         order = rng.permutation(len(y))
         for start in range(0, len(y), BATCH):
             chosen = order[start:start + BATCH]
-            bucket = np.concatenate([bags[i][0] for i in chosen])
-            share = np.concatenate([bags[i][1] for i in chosen])
-            row = np.repeat(np.arange(len(chosen)), [len(bags[i][0]) for i in chosen])
+            own = [slice(bags.offsets[i], bags.offsets[i + 1]) for i in chosen]
+            bucket = np.concatenate([bags.bucket[s] for s in own])
+            share = np.concatenate([bags.share[s] for s in own])
+            row = np.repeat(np.arange(len(chosen)), [s.stop - s.start for s in own])
             weighted = values["embeddings"][bucket] * share[:, None]
             mean = np.stack([np.bincount(row, weighted[:, k], len(chosen)) for k in range(DIMENSIONS)], axis=1)
             odds = mean @ values["softmax"] + bias

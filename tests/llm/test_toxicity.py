@@ -1,6 +1,8 @@
 """Toxicity on made-up texts and on the held-out fold of the labelled documents."""
 
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -37,6 +39,29 @@ def test_unseen_misspellings_score_like_the_word(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_training_gives_its_memory_back():
+    """On made-up random words: a worker that trained once must not hold the subwords of its texts afterwards."""
+    script = """
+import os
+import numpy as np
+from ratewise.llm.toxicity import train
+
+def held():
+    with open("/proc/self/statm") as file:
+        own, shared = file.read().split()[1:3]
+    return (int(own) - int(shared)) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+rng = np.random.default_rng(3)
+texts = [" ".join(f"w{k}" for k in rng.integers(0, 10**6, 900)) for _ in range(1500)]
+train(texts[:100], [0, 1] * 50)
+before = held()
+train(texts, [0, 1] * 750)
+print(held() - before)
+"""
+    run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True)
+    assert float(run.stdout) < 30
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = learn(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
