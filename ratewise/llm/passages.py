@@ -18,7 +18,8 @@ chained, also across inserted and deleted words, and the longest stretch around
 the shared n-gram with at least the wanted similarity is the passage.
 
 Null texts and texts shorter than a passage share nothing.  Passages repeated
-within one document are not reported.  Rows that share a doc_id count as one
+within one document are not reported.  Where one word is repeated again and again, a
+passage fits at many shifts; only those that add words are reported.  Rows that share a doc_id count as one
 document, and rows without one are left out.
 """
 
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.jaccard_join import sent_to_partners
@@ -120,7 +121,14 @@ def _nearest(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
     """The places of the equal n-grams that have the fewest others before them."""
     width = 16
     while True:
-        _, i, j = np.intersect1d(a[:width], b[:width], return_indices=True)
+        if width > 64:
+            _, i, j = np.intersect1d(a[:width], b[:width], return_indices=True)
+        else:  # few enough to compare each with each
+            i, j = np.nonzero(a[:width, None] == b[:width])
+            if len(i) > 1:
+                least = np.flatnonzero(i + j == (i + j).min())
+                k = least[np.argmin(a[i[least]])]
+                i, j = i[k:k + 1], j[k:k + 1]
         all_seen = width >= max(len(a), len(b))
         if len(i) and ((i + j).min() < width or all_seen):
             k = int(np.argmin(i + j))
@@ -187,6 +195,14 @@ def _passage(a: np.ndarray, b: np.ndarray, first: int, at: int, similarity: floa
     return best
 
 
+def _run_around(a: np.ndarray, b: np.ndarray, first: int, at: int) -> tuple[int, int, int]:
+    """The run of equal n-grams that holds a shared one, as in :func:`_passage`."""
+    on, back = min(len(a) - first, len(b) - at), min(first, at)
+    after = np.flatnonzero(a[first:first + on] != b[at:at + on])
+    before = np.flatnonzero(a[first - back:first] != b[at - back:at])
+    return at - first, at - back + (int(before[-1]) + 1 if len(before) else 0), at + (int(after[0]) if len(after) else on)
+
+
 def _compare(width: int, similarity: float):
     def run(batches):
         for batch in batches:
@@ -194,14 +210,29 @@ def _compare(width: int, similarity: float):
             for row in range(batch.num_rows):
                 a, b = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint64) for c in ("first_ngrams", "ngrams"))
                 pair, done, found = (batch.column("id")[row].as_py(), batch.column("first_id")[row].as_py()), [], set()
-                for anchor in sorted(batch.column("anchors")[row].as_py(), key=lambda x: (x["at"], x["first_at"])):
-                    at, first = anchor["at"], anchor["first_at"]
-                    if at >= len(b) or first >= len(a) or any(d == at - first and s <= at < e for d, s, e in done):
+                anchors = sorted((x["at"], x["first_at"]) for x in batch.column("anchors")[row].as_py())
+                anchors = [(at, first) for at, first in anchors if at < len(b) and first < len(a)]
+                covered, short, shifted = np.zeros(len(b), bool), [], []
+                for again, (at, first) in ((k, x) for k in (False, True) for x in (shifted[::-1] if k else anchors)):
+                    if any(d == at - first and s <= at < e for d, s, e in done):
                         continue
+                    if at and b[at - 1] == b[at]:  # one word again and again fits at any shift
+                        if covered[at] and not again:
+                            shifted.append((at, first))
+                            continue
+                        _, low, high = _run_around(a, b, first, at)
+                        amid = 0 < low and high < len(b) and b[low - 1] == b[low] and b[high - 1] == b[high]
+                        if (covered[low:high].all() or any(s <= low and high <= e for s, e in short)
+                                or (amid and high - low < width)):  # a shift to either end does as well
+                            continue
                     start, end, first_start, runs = _passage(a, b, first, at, similarity)
                     if end - start >= width:
                         found.add((pair[0], start, end + NGRAM - 1, pair[1], first_start))
                         done += runs
+                        covered[start:end] = True
+                    else:  # other n-grams of this run lead to the same stretch, which is too short
+                        done.append(_run_around(a, b, first, at))
+                        short.append(done[-1][1:])
                 rows += sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (
@@ -256,13 +287,12 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     texts = documents.select("doc_id", "text").where("doc_id is not null")
 
     def shared(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-        """Rows whose key two documents have, each with the key's first place."""
-        lists = rows.groupBy("key").agg(F.min(F.struct("id", *columns)).alias("first"), F.max("id").alias("last_id"))
-        lists = work.store(lists.where("first.id < last_id").drop("last_id"), f"{name}-lists")
-        return work.store(rows.join(broadcast_if_small(lists), "key"), name)
+        """Rows whose key two documents have, each with the key's first place; they are dealt by key only once."""
+        same = Window.partitionBy("key")
+        listed = rows.withColumn("first", F.min(F.struct("id", *columns)).over(same)).withColumn("last_id", F.max("id").over(same))
+        return work.store(listed.where("first.id < last_id").drop("last_id"), name)
 
-    windows = work.store(texts.mapInArrow(_windows(width), WINDOWS), "windows")
-    members = shared(windows, ["at", "before", "after"], "members")
+    members = shared(texts.mapInArrow(_windows(width), WINDOWS), ["at", "before", "after"], "members")
     found = _compared(texts, members.where("id > first.id").where(
         F.least("before", "first.before") + F.least("after", "first.after") + 1 >= width), work, "near", width, similarity)
 
@@ -277,8 +307,8 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     still = work.store(unsettled.select("key").distinct(), "unsettled")
     ranges = work.store(members.join(broadcast_if_small(still), "key").groupBy("id").agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")), "ranges")
-    whole = work.store(texts.join(broadcast_if_small(ranges), F.col("doc_id") == F.col("id")).select("id", "ranges", "text")
-                       .mapInArrow(_whole_passages(words), "key bigint, id bigint, at int"), "whole")
+    whole = (texts.join(broadcast_if_small(ranges), F.col("doc_id") == F.col("id")).select("id", "ranges", "text")
+             .mapInArrow(_whole_passages(words), "key bigint, id bigint, at int"))
     again = shared(whole, ["at"], "whole-members").where("id > first.id").join(
         broadcast_if_small(spans), (F.col("id") == F.col("doc_id")) & (F.col("start") <= F.col("at"))
         & (F.col("at") + words <= F.col("end")), "left_anti")

@@ -79,6 +79,19 @@ def test_later_documents_share_more_than_the_first(spark):
     assert {tuple(r) for r in repeated_passages(docs).collect()} == expect
 
 
+def test_one_word_again_and_again(spark):
+    """Made-up random words around 80 and 110 times the same one: all 110 are reported, but not at every shift."""
+    rng = np.random.default_rng(7)
+
+    def own(n):
+        return [f"w{k}" for k in rng.integers(0, 10**6, n)]
+
+    texts = {1: own(60) + ["so"] * 80 + own(60), 2: own(70) + ["so"] * 110 + own(60)}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    got = repeated_passages(docs).collect()
+    assert {k for r in got for k in range(r.start, r.end)} == set(range(70, 180)) and len(got) < 5
+
+
 def test_passages_of_the_table(spark):
     def words(text):  # as the search reads them: only A-Z are lowered, only ASCII white space separates
         return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
