@@ -1,21 +1,23 @@
 """Substring dedup: passages that documents share, found through compact windows.
 
-A document is a sequence of five-word n-grams.  For each of a few hash
-functions, the Cartesian tree over the n-grams' hashes gives compact windows:
-ranges in which one n-gram has the smallest hash, so that all passages there
-that hold it share one signature.  Only windows as long as a passage are
-kept, about two per passage length.
-
-Windows join on their smallest n-gram and the n-gram some places before or
-after it, one of which every shared passage holds; a common line or phrase
-thus makes no list.  Each member of a list meets the list's first document.
-Where that leaves part of a window unexplained, the list's members are listed
-anew by each run of words as long as a passage, and meet the first document that
-holds all of it; so every exact repeat is found, without comparing all pairs.
-The two windows must have a passage's length in common around the
-shared n-gram.  The pair's texts are then compared: runs of equal n-grams are
-chained, also across inserted and deleted words, and the longest stretch around
-the shared n-gram with at least the wanted similarity is the passage.
+Equal texts count once: each copy gives one row that leads to the first of them.
+
+1. The Cartesian tree over the hashes of a text's twelve-word n-grams gives
+   compact windows: ranges in which one n-gram has the smallest hash.  Every run
+   of 24 equal words in two texts holds such an n-gram of both, and a similar
+   passage of 50 words or more has such a run, unless its words repeat.
+2. Windows join on their smallest n-gram, and each member of a list meets the
+   list's first document.  The pair's texts are compared: runs of equal n-grams
+   are chained, also across inserted and deleted words, and the longest stretch
+   around the shared n-gram with at least the wanted similarity is the passage.
+3. Where that leaves part of a window unexplained, the list's members are listed
+   anew by each run of words as long as a passage, and meet the first document
+   that holds all of it; so every exact repeat is found.
+4. A window that is in no passage yet meets the other earlier members of its
+   list, if enough n-grams around it are the same, until a passage holds it.  So
+   edited passages that the first document lacks are found as well, and a line
+   that many documents share makes no pairs.  Weighing its surroundings still
+   takes time that grows with the square of the documents with that line.
 
 Null texts and texts shorter than a passage share nothing.  Passages repeated
 within one document are not reported.  Where one word is repeated again and again, a
@@ -32,13 +34,16 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.jaccard_join import sent_to_partners
 from ratewise.llm.storage import Workspace, broadcast_if_small
-from ratewise.llm.words import SPACED, blocks, find_words, hash_words, mix, shingles
+from ratewise.llm.words import SPACED, blocks, find_words, hash_words, shingles
 
 NGRAM = 5
 WORDS = 50
-FUNCTIONS = 3
 SIMILARITY = 0.8
-BESIDE = 15
+#: Words of the n-grams that windows join on, and of the shortest run of equal words that is sure to hold one.
+SEED = 12
+RUN = 24
+#: Members of a list that are weighed against each other at once.
+SHEET = 300
 WINDOWS = "key bigint, id bigint, at int, before int, after int"
 PARTNER = "struct<first_id:bigint,anchors:array<struct<at:int,first_at:int>>>"
 PASSAGES = "doc_id bigint, start int, end int, first_doc_id bigint, first_start int"
@@ -85,22 +90,30 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int):
     return at[wide], (at - low)[wide], (high - at)[wide]
 
 
-def _windows(width: int):
+def _thinned(keys: np.ndarray, document: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+    """Rows to keep where words repeat so closely that a key comes again within ``step`` places."""
+    order = np.lexsort((at, keys, document))
+    k, d, part = keys[order], document[order], at[order] // step
+    same = (k[1:] == k[:-1]) & (d[1:] == d[:-1])
+    kept = np.ones(len(at), bool)
+    kept[order[1:-1]] = ~(same[:-1] & same[1:] & (part[1:-1] == part[:-2]))
+    return np.flatnonzero(kept)
+
+
+def _windows(words: int):
+    """Compact windows of each run of ``RUN`` words, with the places before and after that a passage could take."""
     def run(batches):
         for block in blocks(batches):
-            hashes, offsets = ngram_sequence(block.column("text"))
-            names = block.column("doc_id").to_numpy()
-            rows = []
-            for function in range(FUNCTIONS):
-                at, before, after = compact_windows(mix(hashes + np.uint64(function + 1)) | np.uint64(1), offsets, width)
-                document = np.searchsorted(offsets, at, "right") - 1
-                for side, room in ((-BESIDE, before), (BESIDE, after)):
-                    far = room >= BESIDE
-                    key = mix(mix(hashes[at[far]]) + hashes[at[far] + side] + np.uint64(side > 0))
-                    rows.append((key.view(np.int64), names[document[far]], (at - offsets[document])[far],
-                                 before[far], after[far]))
+            found = find_words(block.column("text"), SPACED)
+            hashes, offsets = shingles(hash_words(found), found.offsets, SEED)
+            at, before, after = compact_windows(hashes | np.uint64(1), offsets, RUN - SEED + 1)
+            document = np.searchsorted(offsets, at, "right") - 1
+            kept = _thinned(hashes[at], document, at - offsets[document], (RUN - SEED) // 2)
+            at, document = at[kept], document[kept]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c), t) for c, t in zip(zip(*rows), (pa.int64(),) * 2 + (pa.int32(),) * 3)],
+                [pa.array(hashes[at].view(np.int64)), pa.array(block.column("doc_id").to_numpy()[document], pa.int64()),
+                 pa.array(at - offsets[document], pa.int32()),
+                 *(pa.array(np.minimum(x[kept], words - SEED), pa.int32()) for x in (before, after))],
                 names=["key", "id", "at", "before", "after"])
     return run
 
@@ -266,25 +279,168 @@ def _whole_passages(words: int):
             found = find_words(block.column("text"), SPACED)
             hashes, offsets = shingles(hash_words(found), found.offsets, words)
             border = np.zeros(len(hashes) + 1, np.int64)
-            for start, ranges in zip(offsets[:-1], block.column("ranges").to_pylist()):
+            for start, end, ranges in zip(offsets[:-1], offsets[1:], block.column("ranges").to_pylist()):
                 for r in ranges:
-                    border[start + r["low"]] += 1
-                    border[start + r["high"] + 1] -= 1
+                    border[min(start + r["low"], end)] += 1
+                    border[min(start + r["high"] + 1, end)] -= 1
             at = np.flatnonzero(np.cumsum(border)[:-1] > 0)
             document = np.searchsorted(offsets, at, "right") - 1
+            kept = _thinned(hashes[at], document, at - offsets[document], words)
+            at, document = at[kept], document[kept]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[at].view(np.int64)), pa.array(block.column("id").to_numpy()[document], pa.int64()),
                  pa.array(at - offsets[document], pa.int32())], names=["key", "id", "at"])
     return run
 
 
+def _surroundings(words: int):
+    """Short hashes of the n-grams around each of a document's ``places``, as far as a passage of ``words`` words goes."""
+    def run(batches):
+        for block in blocks(batches):
+            hashes, offsets = ngram_sequence(block.column("text"))
+            short, rows = (hashes >> np.uint64(32)).astype(np.uint32), []
+            for start, end, own, places in zip(offsets[:-1], offsets[1:], block.column("id").to_pylist(),
+                                               block.column("places").to_pylist()):
+                rows += [(p["key"], own, p["at"],
+                          short[max(start, start + p["at"] - words):min(end, start + p["at"] + words + SEED)].tobytes())
+                         for p in places]
+            for k in range(0, len(rows), 5000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows[k:k + 5000]), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                    names=["key", "id", "at", "around"])
+    return run
+
+
+def _numbered(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Values that an owner has more than once made different: its first, its second and so on."""
+    order = np.lexsort((values, owner))
+    v, o, place = values[order], owner[order], np.arange(len(values))
+    new = np.ones(len(values), bool)
+    new[1:] = (v[1:] != v[:-1]) | (o[1:] != o[:-1])
+    out = np.empty(len(values), np.uint64)
+    out[order] = v + ((place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) << np.uint64(32))
+    return out
+
+
+def _alike(width: int, least: int):
+    """For each open place, the ``room`` first documents after ``tried`` that have ``least`` of ``width`` n-grams around it in common."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for one, other, members in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(),
+                                           batch.column("members")):
+                members = members.values
+                ids, at, sheet, tried, room = (members.field(c).to_numpy(zero_copy_only=False)
+                                               for c in ("id", "at", "sheet", "tried", "room"))
+                around = [np.frombuffer(x.as_buffer(), np.uint32) for x in members.field("around")]
+                owner = np.repeat(np.arange(len(ids)), [len(x) for x in around])
+                _, column, times = np.unique(_numbered(np.concatenate(around).astype(np.uint64), owner),
+                                             return_inverse=True, return_counts=True)
+                shared = np.cumsum(times > 1)
+                held = np.zeros((len(ids), int(shared[-1])), np.float32)
+                common = times[column] > 1
+                held[owner[common], shared[column[common]] - 1] = 1
+                for mine, theirs in {(one, other), (other, one)}:
+                    later, earlier = np.flatnonzero((sheet == mine) & (room > 0)), np.flatnonzero(sheet == theirs)
+                    earlier = earlier[np.argsort(ids[earlier], kind="stable")]
+                    enough = ((held[later] @ held[earlier].T >= least) & (ids[earlier] < ids[later, None])
+                              & (ids[earlier] > tried[later, None]))
+                    for row in np.flatnonzero(enough.any(axis=1)):  # as many must stand within a passage's length
+                        own = around[later[row]]
+                        for k in np.flatnonzero(enough[row]):
+                            equal = np.cumsum(np.concatenate(([0], np.isin(own, around[earlier[k]]))))
+                            enough[row, k] = (equal[width:] - equal[:-width]).max(initial=0) >= least
+                            if enough[row, :k + 1].sum() == room[later[row]]:
+                                break
+                    i, j = np.nonzero(enough & (np.cumsum(enough, axis=1) <= room[later, None]))
+                    rows.append((np.full(len(i), members.field("key")[0].as_py()), ids[later[i]], at[later[i]],
+                                 ids[earlier[j]], at[earlier[j]]))
+            rows = rows or [(np.empty(0, np.int64),) * 5]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c).astype(np.int64)).cast(t) for c, t in zip(zip(*rows), (
+                    pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()))], names=["key", "id", "at", "first_id", "first_at"])
+    return run
+
+
+def _outside(rows: DataFrame, spans: DataFrame, low: str, end: str) -> DataFrame:
+    """Rows whose words from ``low`` to ``end`` are not all in one of the document's passages."""
+    return rows.join(broadcast_if_small(spans), (F.col("id") == F.col("doc_id")) & (F.col("start") <= F.expr(low))
+                     & (F.expr(end) <= F.col("end")), "left_anti")
+
+
+def _met_later(texts: DataFrame, members: DataFrame, spans: DataFrame, work: Workspace, words: int, similarity: float) -> list[DataFrame]:
+    """Passages around windows that are in none yet, shared with documents other than the first of the list.
+
+    A passage has many n-grams in common close to a window, so only documents with as many there are compared.
+    Each window meets the first of them, then the next ones as long as no passage holds it.
+    """
+    place = ["key", "id", "at"]
+    state = work.store(_outside(members.where("id > first.id"), spans, "at", f"at + {SEED}").select(*place).distinct()
+                       .withColumn("tried", F.lit(-1 << 63)), "open-0")
+    lists = work.store(members.join(broadcast_if_small(state.select("key").distinct()), "key", "left_semi").groupBy("key")
+                       .agg(F.count("*").alias("n")).where("n > 2")  # two have met
+                       .select("key", F.ceil(F.col("n") / SHEET).cast("int").alias("sheets")), "open-lists")
+    places = work.store(members.join(broadcast_if_small(lists), "key", "left_semi").groupBy("id").agg(
+        F.collect_set(F.struct("key", "at")).alias("places")), "places")
+    around = work.store(texts.join(broadcast_if_small(places), F.col("doc_id") == F.col("id")).select("id", "places", "text")
+                        .mapInArrow(_surroundings(words), "key bigint, id bigint, at int, around binary")
+                        .join(broadcast_if_small(lists), "key").withColumn("sheet", F.expr("pmod(hash(id, at), sheets)")), "around")
+    least = int(np.ceil(2 * similarity / (1 + similarity) * (words - NGRAM + 1))) - 1
+    found, room = [], 1
+    while True:
+        turn = len(found) + 1
+        left = broadcast_if_small(work.store(state.select("key").distinct(), f"open-keys-{turn}"))
+        members = (around.join(left, "key", "left_semi").join(broadcast_if_small(state), place, "left")
+                   .withColumn("room", F.when(F.col("tried").isNull(), 0).otherwise(room))
+                   .withColumn("tried", F.coalesce("tried", F.lit(0)))
+                   .withColumn("with", F.explode(F.expr("sequence(0, sheets - 1)"))))
+        met = (members.groupBy("key", F.least("sheet", "with").alias("one"), F.greatest("sheet", "with").alias("other"))
+               .agg(F.collect_list(F.struct("key", "id", "at", "sheet", "tried", "room", "around")).alias("members"))
+               .where("exists(members, m -> m.room > 0)").select("one", "other", "members")
+               .mapInArrow(_alike(words - NGRAM + 1, least), "key bigint, id bigint, at int, first_id bigint, first_at int"))
+        order = Window.partitionBy(*place).orderBy("first_id", "first_at")
+        met = work.store(met.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= room), f"alike-{turn}")
+        if met.isEmpty():
+            return found
+        found.append(_compared(texts, met.select("id", "at", F.struct(F.col("first_id").alias("id"), F.col("first_at").alias("at"))
+                                                 .alias("first")), work, f"alike-{turn}", words - NGRAM + 1, similarity))
+        state = work.store(_outside(met.groupBy(*place).agg(F.max("first_id").alias("tried")),
+                                    found[-1].select("doc_id", "start", "end"), "at", f"at + {SEED}"), f"open-{turn}")
+        room *= 16
+
+
+def _copies(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Documents whose whole text an earlier one has, with the first such document."""
+    prints = work.store(texts.select("doc_id", F.unhex(F.md5("text")).alias("print")), "prints")
+    firsts = work.store(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                        .where("first_id < last_id").drop("last_id"), "first-copies")
+    return work.store(prints.join(broadcast_if_small(firsts), "print").where("doc_id > first_id")
+                      .select(F.col("doc_id").alias("id"), "print", "first_id").distinct(), "copies")
+
+
+def _whole_texts(words: int):
+    def run(batches):
+        for block in blocks(batches):
+            counts = find_words(block.column("text"), SPACED).counts
+            none = pa.array(np.zeros(len(counts), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), none, pa.array(counts, pa.int32()), block.column("first_id"), none],
+                names=["doc_id", "start", "end", "first_doc_id", "first_start"]).filter(pa.array(counts >= words))
+    return run
+
+
 def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of ``words`` words or more that an earlier document holds too.
 
     ``start`` and ``end`` are places of words in the later document, ``first_start`` that in the first one.
     """
     work, width = Workspace(documents, "passages"), words - NGRAM + 1
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    copies = _copies(texts, work)
+    copied = texts.join(broadcast_if_small(copies), (F.col("doc_id") == F.col("id")) & (F.unhex(F.md5("text")) == F.col("print")))
+    whole_texts = work.store(copied.select("doc_id", "text", "first_id").mapInArrow(_whole_texts(words), PASSAGES), "whole-texts")
+    texts = texts.join(broadcast_if_small(copies), (F.col("doc_id") == F.col("id"))
+                       & (F.unhex(F.md5("text")) == F.col("print")), "left_anti")
 
     def shared(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
         """Rows whose key two documents have, each with the key's first place; they are dealt by key only once."""
@@ -292,27 +448,26 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
         listed = rows.withColumn("first", F.min(F.struct("id", *columns)).over(same)).withColumn("last_id", F.max("id").over(same))
         return work.store(listed.where("first.id < last_id").drop("last_id"), name)
 
-    members = shared(texts.mapInArrow(_windows(width), WINDOWS), ["at", "before", "after"], "members")
+    members = shared(texts.mapInArrow(_windows(words), WINDOWS), ["at", "before", "after"], "members")
     found = _compared(texts, members.where("id > first.id").where(
-        F.least("before", "first.before") + F.least("after", "first.after") + 1 >= width), work, "near", width, similarity)
+        F.least("before", "first.before") + F.least("after", "first.after") > RUN - SEED), work, "near", width, similarity)
 
     # where the first document doesn't account for all of a window, later ones may share more among themselves
-    low, high = F.expr(f"at - least(before, {width - 1})"), F.expr(f"at + least(after, {width - 1})")
-    members = members.select("key", "id", F.col("first.id").alias("first_id"), low.alias("low"), F.least(
-        F.col("at"), high - (width - 1)).alias("high"), high.alias("last"))
-    spans = found.select("doc_id", "start", "end").distinct()
-    unsettled = members.where("id > first_id").join(
-        broadcast_if_small(spans), (F.col("id") == F.col("doc_id")) & (F.col("start") <= F.col("low"))
-        & (F.col("last") <= F.col("end") - NGRAM), "left_anti")
-    still = work.store(unsettled.select("key").distinct(), "unsettled")
-    ranges = work.store(members.join(broadcast_if_small(still), "key").groupBy("id").agg(
+    spans = work.store(found.select("doc_id", "start", "end").distinct(), "spans")
+    wide = members.where(f"before + after >= {words - SEED}").withColumn("low", F.col("at") - F.col("before")).withColumn(
+        "high", F.col("at") + F.col("after") - (words - SEED))
+    still = work.store(_outside(wide.where("id > first.id"), spans, "low", f"high + {words}").select("key").distinct(), "unsettled")
+    ranges = work.store(wide.join(broadcast_if_small(still), "key", "left_semi").groupBy("id").agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")), "ranges")
     whole = (texts.join(broadcast_if_small(ranges), F.col("doc_id") == F.col("id")).select("id", "ranges", "text")
              .mapInArrow(_whole_passages(words), "key bigint, id bigint, at int"))
-    again = shared(whole, ["at"], "whole-members").where("id > first.id").join(
-        broadcast_if_small(spans), (F.col("id") == F.col("doc_id")) & (F.col("start") <= F.col("at"))
-        & (F.col("at") + words <= F.col("end")), "left_anti")
-    return found.unionAll(_compared(texts, again, work, "whole", width, similarity)).distinct()
+    again = _outside(shared(whole, ["at"], "whole-members").where("id > first.id"), spans, "at", f"at + {words}")
+    more = _compared(texts, again, work, "whole", width, similarity)
+
+    spans = work.store(found.unionAll(more).select("doc_id", "start", "end").distinct(), "all-spans")
+    for part in (more, whole_texts, *_met_later(texts, members, spans, work, words, similarity)):
+        found = found.unionAll(part)
+    return found.distinct()
 
 
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

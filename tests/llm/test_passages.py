@@ -78,6 +78,47 @@ def test_later_documents_share_more_than_the_first(spark):
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
     assert {tuple(r) for r in repeated_passages(docs).collect()} == expect
 
+def test_edited_passages_of_later_documents(spark):
+    """Made-up random words: the first documents hold both halves of a passage apart, later ones all of it, each edited elsewhere."""
+    rng = np.random.default_rng(8)
+
+    def own(n):
+        return [f"w{k}" for k in rng.integers(0, 10**6, n)]
+
+    texts, expect = {}, set()
+    for k in range(0, 180, 3):
+        passage = own(60)
+        edited = [passage[:at] + own(1) + passage[at + 1:] for at in (30, 30)]
+        texts |= {k: own(60) + passage[:30] + own(40) + passage[30:] + own(60),
+                  k + 1: own(70) + edited[0] + own(60), k + 2: own(80) + edited[1] + own(60)}
+        expect.add((k + 2, 80, 140, k + 1, 70))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    assert {tuple(r) for r in repeated_passages(docs).collect()} == expect
+
+
+def test_many_edited_passages_of_one_list(spark):
+    """Made-up random words: a line of 32 words in 700 documents, every seventh of which also shares more, edited."""
+    rng = np.random.default_rng(9)
+
+    def own(n):
+        return [f"w{k}" for k in rng.integers(0, 10**6, n)]
+
+    line, more = own(32), own(20)
+    texts = {k: own(60) + line + (own(1) + more if k % 7 == 6 else []) + own(60) for k in range(700)}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    got = {tuple(r)[:3] for r in repeated_passages(docs).collect()}
+    assert got == {(k, 60, 113) for k in range(13, 700, 7)}
+
+
+def test_copies_meet_the_first_one_only(spark):
+    """Made-up random words: equal texts give one row each, the first of them what it shares with an earlier text."""
+    rng = np.random.default_rng(10)
+    text, short = ([f"w{k}" for k in rng.integers(0, 10**6, n)] for n in (200, 40))
+    rows = [(1, text[100:160])] + [(k, text) for k in (2, 3, 4, 4)] + [(k, short) for k in (5, 6)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")
+    got = {tuple(r) for r in repeated_passages(docs).collect()}
+    assert got == {(2, 100, 160, 1, 0), (3, 0, 200, 2, 0), (4, 0, 200, 2, 0)}
+
 
 def test_one_word_again_and_again(spark):
     """Made-up random words around 80 and 110 times the same one: all 110 are reported, but not at every shift."""
