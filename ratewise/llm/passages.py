@@ -192,19 +192,24 @@ def _stretch(before: np.ndarray, after: np.ndarray, cost: float) -> tuple[int, i
 
 
 def _passage(a: np.ndarray, b: np.ndarray, first: int, at: int, similarity: float):
-    """Start and end in ``b``, start in ``a``, and the runs of the longest passage around a shared n-gram."""
-    cost, best = similarity / (1 - similarity), (0, 0, 0, [])
+    """Start and end in ``b``, start in ``a``, and the runs of the longest passage around a shared n-gram.
+
+    Last come the places in ``b`` and ``a`` of the equal n-grams next to it, which may be in other passages.
+    """
+    cost, best = similarity / (1 - similarity), (0, 0, 0, [], [])
     back, on = (a[:first][::-1], b[:at][::-1]), (a[first:], b[at:])
     for before, after in ((_straight(*back), _straight(*on)),
                           (_chained(*back, cost, min(map(len, on))), _chained(*on, cost, min(map(len, back))))):
         left, right = _stretch(before, after, cost)
+        beside = [(at - j - 1, first - i - 1) for i, j, _ in before[left:left + 1].tolist()]
+        beside += [(at + j, first + i) for i, j, _ in after[right:right + 1].tolist()]
         before, after = before[:left], after[:right]
         start, first_start = (at - before[-1, 1:].sum(), first - before[-1, ::2].sum()) if left else (at, first)
         end = at + after[-1, 1:].sum() if right else at
         if end - start > best[1] - best[0]:
             runs = [(at - first + j - i, at + j, at + j + n) for i, j, n in after.tolist()]
             runs += [(at - first - j + i, at - j - n, at - j) for i, j, n in before.tolist()]
-            best = int(start), int(end), int(first_start), runs
+            best = int(start), int(end), int(first_start), runs, beside
     return best
 
 
@@ -238,11 +243,13 @@ def _compare(width: int, similarity: float):
                         if (covered[low:high].all() or any(s <= low and high <= e for s, e in short)
                                 or (amid and high - low < width)):  # a shift to either end does as well
                             continue
-                    start, end, first_start, runs = _passage(a, b, first, at, similarity)
+                    start, end, first_start, runs, beside = _passage(a, b, first, at, similarity)
                     if end - start >= width:
                         found.add((pair[0], start, end + NGRAM - 1, pair[1], first_start))
                         done += runs
                         covered[start:end] = True
+                        if not again:
+                            anchors += [x for x in beside if not covered[x[0]]]
                     else:  # other n-grams of this run lead to the same stretch, which is too short
                         done.append(_run_around(a, b, first, at))
                         short.append(done[-1][1:])
