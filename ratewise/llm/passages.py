@@ -13,11 +13,13 @@ Equal texts count once: each copy gives one row that leads to the first of them.
 3. Where that leaves part of a window unexplained, the list's members are listed
    anew by each run of words as long as a passage, and meet the first document
    that holds all of it; so every exact repeat is found.
-4. A window that is in no passage yet meets the other earlier members of its
-   list, if enough n-grams around it are the same, until a passage holds it.  So
-   edited passages that the first document lacks are found as well, and a line
-   that many documents share makes no pairs.  Weighing its surroundings still
-   takes time that grows with the square of the documents with that line.
+4. A window that is in no passage yet is weighed against the other earlier members
+   of its list: the texts around both are chained, and it meets the first document
+   with a passage there, else the one that lacks least.  So edited passages that the
+   first document lacks are found as well, and a line that many documents share makes
+   no pairs.  Weighing still takes time that grows with the square of the documents
+   with that line.  A long passage with many edits around the window can be missed
+   where another document seems closer.
 
 Null texts and texts shorter than a passage share nothing.  Passages repeated
 within one document are not reported.  Where one word is repeated again and again, a
@@ -29,12 +31,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.jaccard_join import sent_to_partners
 from ratewise.llm.storage import Workspace, broadcast_if_small
-from ratewise.llm.words import SPACED, blocks, find_words, hash_words, shingles
+from ratewise.llm.words import SPACED, blocks, find_words, hash_words, mix, shingles
 
 NGRAM = 5
 WORDS = 50
@@ -42,8 +45,9 @@ SIMILARITY = 0.8
 #: Words of the n-grams that windows join on, and of the shortest run of equal words that is sure to hold one.
 SEED = 12
 RUN = 24
-#: Members of a list that are weighed against each other at once.
-SHEET = 300
+#: Members of a list that are weighed against each other at once, and pairs whose surroundings are read at once.
+SHEET = 1000
+PAIRS = 20000
 WINDOWS = "key bigint, id bigint, at int, before int, after int"
 PARTNER = "struct<first_id:bigint,anchors:array<struct<at:int,first_at:int>>>"
 PASSAGES = "doc_id bigint, start int, end int, first_doc_id bigint, first_start int"
@@ -191,15 +195,85 @@ def _stretch(before: np.ndarray, after: np.ndarray, cost: float) -> tuple[int, i
     return back, max(int(reach[back]), 0)
 
 
-def _passage(a: np.ndarray, b: np.ndarray, first: int, at: int, similarity: float):
+class CommonRuns:
+    """All runs of equal n-grams of two sequences, so that each way from one run to the next is searched once."""
+
+    def __init__(self, runs: np.ndarray, sizes: tuple[int, int]):
+        self.runs, self.sizes, self.known = runs, sizes, {}
+        self.shift = runs[:, 1] - runs[:, 0]
+
+    @classmethod
+    def of(cls, a: np.ndarray, b: np.ndarray) -> tuple[CommonRuns, CommonRuns] | None:
+        """The runs read backwards and forwards; None where n-grams repeat so often that there are too many."""
+        order = np.argsort(b, kind="stable")
+        low, high = (np.searchsorted(b[order], a, side) for side in ("left", "right"))
+        times = high - low
+        if (total := int(times.sum())) > 2 * (len(a) + len(b)):
+            return None
+        i = np.repeat(np.arange(len(a)), times)
+        j = order[np.arange(total) + np.repeat(high - np.cumsum(times), times)]
+        order = np.lexsort((i, j - i))
+        i, j = i[order], j[order]
+        starts = np.flatnonzero(np.concatenate(([True], (np.diff(i) != 1) | (np.diff(j) != 1)))[:total])
+        runs = np.stack((i[starts], j[starts], np.diff(np.append(starts, total))), axis=1)
+        sizes = len(a), len(b)
+        mirrored = np.column_stack((sizes - runs[:, :2] - runs[:, 2:], runs[:, 2]))
+        return cls(mirrored[np.lexsort((mirrored[:, 0], mirrored[:, 1] - mirrored[:, 0]))], sizes), cls(runs, sizes)
+
+    def straight(self, i: int, j: int) -> np.ndarray:
+        """Like :func:`_straight`, from two places on."""
+        low, high = np.searchsorted(self.shift, (j - i, j - i + 1))
+        runs = self.runs[low:high]
+        start, end = np.maximum(runs[:, 0], i) - i, runs[:, 0] + runs[:, 2] - i
+        return np.stack((start, start, end - start), axis=1)[end > start]
+
+    def _next(self, i: int, j: int) -> tuple[int, int, int] | None:
+        """Like :func:`_nearest`, with the length of the run from there."""
+        x, y, length = self.runs.T
+        skipped = np.maximum(np.maximum(i - x, j - y), 0)
+        left = np.flatnonzero(skipped < length)
+        if not len(left):
+            return None
+        x, y = x[left] + skipped[left], y[left] + skipped[left]
+        k = int(np.argmin((x + y) * (self.sizes[0] + 1) + x))
+        return int(x[k]) - i, int(y[k]) - j, int(length[left[k]] - skipped[left[k]])
+
+    def chained(self, first: int, at: int, cost: float, elsewhere: int) -> np.ndarray:
+        """Like :func:`_chained`, from two places on."""
+        runs, i, j, balance = [], first, at, float(elsewhere)
+        while (room := min(self.sizes[0] - i, self.sizes[1] - j)) > 0 and balance + room >= 0:
+            if (i, j) not in self.known:
+                self.known[i, j] = self._next(i, j)
+            step = self.known[i, j]
+            if step is None or max(step[:2]) > (balance + room) / cost:
+                break
+            i, j, length = i + step[0], j + step[1], step[2]
+            runs.append((i - first, j - at, length))
+            i, j, balance = i + length, j + length, balance - cost * (step[0] + step[1]) + length
+        return np.array(runs, np.int64).reshape(-1, 3)
+
+
+def _both_ways(a: np.ndarray, b: np.ndarray, first: int, at: int, cost: float, common: tuple[CommonRuns, CommonRuns] | None):
+    """Runs before and after a shared n-gram, at equal places and then chained."""
+    rest = len(a) - first, len(b) - at
+    if common is None:
+        back, on = (a[:first][::-1], b[:at][::-1]), (a[first:], b[at:])
+        yield _straight(*back), _straight(*on)
+        yield _chained(*back, cost, min(rest)), _chained(*on, cost, min(first, at))
+    else:
+        back, on = common
+        yield back.straight(*rest), on.straight(first, at)
+        yield back.chained(*rest, cost, min(rest)), on.chained(first, at, cost, min(first, at))
+
+
+def _passage(a: np.ndarray, b: np.ndarray, first: int, at: int, similarity: float,
+             common: tuple[CommonRuns, CommonRuns] | None = None):
     """Start and end in ``b``, start in ``a``, and the runs of the longest passage around a shared n-gram.
 
     Last come the places in ``b`` and ``a`` of the equal n-grams next to it, which may be in other passages.
     """
     cost, best = similarity / (1 - similarity), (0, 0, 0, [], [])
-    back, on = (a[:first][::-1], b[:at][::-1]), (a[first:], b[at:])
-    for before, after in ((_straight(*back), _straight(*on)),
-                          (_chained(*back, cost, min(map(len, on))), _chained(*on, cost, min(map(len, back))))):
+    for before, after in _both_ways(a, b, first, at, cost, common):
         left, right = _stretch(before, after, cost)
         beside = [(at - j - 1, first - i - 1) for i, j, _ in before[left:left + 1].tolist()]
         beside += [(at + j, first + i) for i, j, _ in after[right:right + 1].tolist()]
@@ -230,7 +304,7 @@ def _compare(width: int, similarity: float):
                 pair, done, found = (batch.column("id")[row].as_py(), batch.column("first_id")[row].as_py()), [], set()
                 anchors = sorted((x["at"], x["first_at"]) for x in batch.column("anchors")[row].as_py())
                 anchors = [(at, first) for at, first in anchors if at < len(b) and first < len(a)]
-                covered, short, shifted = np.zeros(len(b), bool), [], []
+                covered, short, shifted, common = np.zeros(len(b), bool), [], [], CommonRuns.of(a, b)
                 for again, (at, first) in ((k, x) for k in (False, True) for x in (shifted[::-1] if k else anchors)):
                     if any(d == at - first and s <= at < e for d, s, e in done):
                         continue
@@ -243,7 +317,7 @@ def _compare(width: int, similarity: float):
                         if (covered[low:high].all() or any(s <= low and high <= e for s, e in short)
                                 or (amid and high - low < width)):  # a shift to either end does as well
                             continue
-                    start, end, first_start, runs, beside = _passage(a, b, first, at, similarity)
+                    start, end, first_start, runs, beside = _passage(a, b, first, at, similarity, common)
                     if end - start >= width:
                         found.add((pair[0], start, end + NGRAM - 1, pair[1], first_start))
                         done += runs
@@ -308,13 +382,14 @@ def _surroundings(words: int):
             short, rows = (hashes >> np.uint64(32)).astype(np.uint32), []
             for start, end, own, places in zip(offsets[:-1], offsets[1:], block.column("id").to_pylist(),
                                                block.column("places").to_pylist()):
-                rows += [(p["key"], own, p["at"],
+                rows += [(p["key"], own, p["at"], p["sheets"], p["open"],
                           short[max(start, start + p["at"] - words):min(end, start + p["at"] + words + SEED)].tobytes())
                          for p in places]
             for k in range(0, len(rows), 5000):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows[k:k + 5000]), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                    names=["key", "id", "at", "around"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows[k:k + 5000]), (
+                        pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()))],
+                    names=["key", "id", "at", "sheets", "open", "around"])
     return run
 
 
@@ -329,43 +404,105 @@ def _numbered(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
-def _alike(width: int, least: int):
-    """For each open place, the ``room`` first documents after ``tried`` that have ``least`` of ``width`` n-grams around it in common."""
+def _outlined(values: np.ndarray, owner: np.ndarray, owners: int, bits: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    """A row of bits with one for each value of an owner, and how many of its values fell on the same bit as others."""
+    spot = (mix(_numbered(values, owner)) % np.uint64(bits)).astype(np.int64)
+    marked = np.zeros((owners, bits), bool)
+    marked[owner, spot] = True
+    return (np.packbits(marked, axis=1).view(np.uint64),
+            np.bincount(owner, minlength=owners) - np.count_nonzero(marked, axis=1))
+
+
+def _legs(x: np.ndarray, y: np.ndarray, edge: int, shared: np.ndarray, cost: float) -> list[tuple[np.ndarray, ...]]:
+    """Balance and length of the stretch after each run of equal n-grams, and whether it is at the edge, for pairs of rows.
+
+    Runs are chained as in :func:`_chained`, as long as the n-grams that a pair shares could outweigh the gaps.
+    """
+    i, j, spent, equal = (np.zeros(len(x), np.int64) for _ in range(4))
+    active, legs = np.arange(len(x)), [(np.zeros(len(x)), j.copy(), j > 0)]
+    while len(active):
+        found, searched, gap = [], active, 0
+        while len(searched := searched[cost * (spent[searched] + gap) <= shared[searched]]):
+            for k in range(gap + 1):
+                hit = x[searched, i[searched] + k] == y[searched, j[searched] + gap - k]
+                if hit.any():
+                    rows = searched[hit]
+                    i[rows], j[rows], spent[rows] = i[rows] + k, j[rows] + gap - k, spent[rows] + gap
+                    found.append(rows)
+                    searched = searched[~hit]
+            gap += 1
+        active = running = np.concatenate(found) if found else active[:0]
+        while len(running := running[x[running, i[running]] == y[running, j[running]]]):
+            i[running], j[running], equal[running] = i[running] + 1, j[running] + 1, equal[running] + 1
+        balance = np.full(len(x), -np.inf)
+        balance[active] = equal[active] - cost * spent[active]
+        legs.append((balance, i.copy(), np.maximum(i, j) >= edge))
+    return legs
+
+
+def _lacking(own: np.ndarray, other: np.ndarray, shared: np.ndarray, middle: int, width: int, cost: float) -> np.ndarray:
+    """0 where two surroundings share a passage of ``width`` n-grams through their ``middle``.
+
+    Otherwise how many equal n-grams past the edge would make it one; infinite where no stretch gets there.
+    """
+    beyond, lack = int(own.shape[1] / cost) + 2, np.full(len(own), np.inf)
+    after, before = (_legs(*(np.pad(z, ((0, 0), (0, beyond)), constant_values=k) for k, z in enumerate(pair)),
+                           pair[0].shape[1], shared, cost)
+                     for pair in ((own[:, middle:], other[:, middle:]), (own[:, :middle][:, ::-1], other[:, :middle][:, ::-1])))
+    for balance, length, at_edge in after:
+        for balance_before, length_before, at_edge_before in before:
+            total = balance + balance_before
+            lack[(total >= 0) & (length + length_before >= width)] = 0
+            lack = np.minimum(lack, np.where((total < 0) & (at_edge | at_edge_before), -total, np.inf))
+    return lack
+
+
+def _alike(reach: int, width: int, similarity: float):
+    """For each open place, the first document of its list that shares a passage around it, as far as ``reach`` shows.
+
+    Where none does, the document that lacks least: a passage that is much longer may still hold the place.
+    """
+    cost, least = similarity / (1 - similarity), int(np.ceil(similarity * width))
+
+    def chosen(pairs):
+        places, own, other, shared = (np.concatenate(c) for c in zip(*pairs))
+        lack = _lacking(own, other, shared, reach, width, cost)
+        places = np.insert(places[lack < np.inf], 3, np.ceil(lack[lack < np.inf]), axis=1)
+        order = np.lexsort(places.T[::-1])
+        _, first = np.unique(places[order, :3], axis=0, return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(places[order[first]].T, (
+            pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()))],
+            names=["key", "id", "at", "lack", "first_id", "first_at"])
+
     def run(batches):
+        pairs, waiting = [], 0
         for batch in batches:
-            rows = []
             for one, other, members in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(),
                                            batch.column("members")):
                 members = members.values
-                ids, at, sheet, tried, room = (members.field(c).to_numpy(zero_copy_only=False)
-                                               for c in ("id", "at", "sheet", "tried", "room"))
-                around = [np.frombuffer(x.as_buffer(), np.uint32) for x in members.field("around")]
-                owner = np.repeat(np.arange(len(ids)), [len(x) for x in around])
-                _, column, times = np.unique(_numbered(np.concatenate(around).astype(np.uint64), owner),
-                                             return_inverse=True, return_counts=True)
-                shared = np.cumsum(times > 1)
-                held = np.zeros((len(ids), int(shared[-1])), np.float32)
-                common = times[column] > 1
-                held[owner[common], shared[column[common]] - 1] = 1
+                ids, at, sheet, still = (members.field(c).to_numpy(zero_copy_only=False) for c in ("id", "at", "sheet", "open"))
+                key, sizes = members.field("key")[0].as_py(), pc.binary_length(members.field("around")).to_numpy() // 4
+                values = np.frombuffer(b"".join(members.field("around").to_pylist()), np.uint32)
+                owner = np.repeat(np.arange(len(ids)), sizes)
+                outline, hidden = _outlined(values.astype(np.uint64), owner, len(ids))
+                column = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes - reach + np.minimum(at, reach), sizes)
+                around = [np.full((len(ids), 2 * reach + SEED), k, np.uint32) for k in (0, 1)]
+                for table in around:
+                    table[owner, column] = values
                 for mine, theirs in {(one, other), (other, one)}:
-                    later, earlier = np.flatnonzero((sheet == mine) & (room > 0)), np.flatnonzero(sheet == theirs)
-                    earlier = earlier[np.argsort(ids[earlier], kind="stable")]
-                    enough = ((held[later] @ held[earlier].T >= least) & (ids[earlier] < ids[later, None])
-                              & (ids[earlier] > tried[later, None]))
-                    for row in np.flatnonzero(enough.any(axis=1)):  # as many must stand within a passage's length
-                        own = around[later[row]]
-                        for k in np.flatnonzero(enough[row]):
-                            equal = np.cumsum(np.concatenate(([0], np.isin(own, around[earlier[k]]))))
-                            enough[row, k] = (equal[width:] - equal[:-width]).max(initial=0) >= least
-                            if enough[row, :k + 1].sum() == room[later[row]]:
-                                break
-                    i, j = np.nonzero(enough & (np.cumsum(enough, axis=1) <= room[later, None]))
-                    rows.append((np.full(len(i), members.field("key")[0].as_py()), ids[later[i]], at[later[i]],
-                                 ids[earlier[j]], at[earlier[j]]))
-            rows = rows or [(np.empty(0, np.int64),) * 5]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(np.int64)).cast(t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()))], names=["key", "id", "at", "first_id", "first_at"])
+                    earlier = np.flatnonzero(sheet == theirs)
+                    for row in np.flatnonzero((sheet == mine) & still):
+                        met = earlier[ids[earlier] < ids[row]]
+                        shared = np.bitwise_count(outline[met] & outline[row]).sum(axis=1, dtype=np.int64) + hidden[row]
+                        met, shared = met[shared >= least], shared[shared >= least]
+                        places = np.column_stack((np.tile((key, ids[row], at[row]), (len(met), 1)), ids[met], at[met]))
+                        pairs.append((places, np.broadcast_to(around[0][row], (len(met), 2 * reach + SEED)), around[1][met], shared))
+                        waiting += len(met)
+                        if waiting >= PAIRS:
+                            yield chosen(pairs)
+                            pairs, waiting = [], 0
+        if pairs:
+            yield chosen(pairs)
     return run
 
 
@@ -375,45 +512,30 @@ def _outside(rows: DataFrame, spans: DataFrame, low: str, end: str) -> DataFrame
                      & (F.expr(end) <= F.col("end")), "left_anti")
 
 
-def _met_later(texts: DataFrame, members: DataFrame, spans: DataFrame, work: Workspace, words: int, similarity: float) -> list[DataFrame]:
+def _met_later(texts: DataFrame, members: DataFrame, spans: DataFrame, work: Workspace, words: int, similarity: float) -> DataFrame:
     """Passages around windows that are in none yet, shared with documents other than the first of the list.
 
-    A passage has many n-grams in common close to a window, so only documents with as many there are compared.
-    Each window meets the first of them, then the next ones as long as no passage holds it.
+    The surroundings of a window tell which documents share one there, so only the first of these is compared.
     """
     place = ["key", "id", "at"]
-    state = work.store(_outside(members.where("id > first.id"), spans, "at", f"at + {SEED}").select(*place).distinct()
-                       .withColumn("tried", F.lit(-1 << 63)), "open-0")
-    lists = work.store(members.join(broadcast_if_small(state.select("key").distinct()), "key", "left_semi").groupBy("key")
+    still = work.store(_outside(members.where("id > first.id"), spans, "at", f"at + {SEED}").select(*place).distinct(), "open")
+    lists = work.store(members.join(broadcast_if_small(still.select("key").distinct()), "key", "left_semi").groupBy("key")
                        .agg(F.count("*").alias("n")).where("n > 2")  # two have met
                        .select("key", F.ceil(F.col("n") / SHEET).cast("int").alias("sheets")), "open-lists")
-    places = work.store(members.join(broadcast_if_small(lists), "key", "left_semi").groupBy("id").agg(
-        F.collect_set(F.struct("key", "at")).alias("places")), "places")
-    around = work.store(texts.join(broadcast_if_small(places), F.col("doc_id") == F.col("id")).select("id", "places", "text")
-                        .mapInArrow(_surroundings(words), "key bigint, id bigint, at int, around binary")
-                        .join(broadcast_if_small(lists), "key").withColumn("sheet", F.expr("pmod(hash(id, at), sheets)")), "around")
-    least = int(np.ceil(2 * similarity / (1 + similarity) * (words - NGRAM + 1))) - 1
-    found, room = [], 1
-    while True:
-        turn = len(found) + 1
-        left = broadcast_if_small(work.store(state.select("key").distinct(), f"open-keys-{turn}"))
-        members = (around.join(left, "key", "left_semi").join(broadcast_if_small(state), place, "left")
-                   .withColumn("room", F.when(F.col("tried").isNull(), 0).otherwise(room))
-                   .withColumn("tried", F.coalesce("tried", F.lit(0)))
-                   .withColumn("with", F.explode(F.expr("sequence(0, sheets - 1)"))))
-        met = (members.groupBy("key", F.least("sheet", "with").alias("one"), F.greatest("sheet", "with").alias("other"))
-               .agg(F.collect_list(F.struct("key", "id", "at", "sheet", "tried", "room", "around")).alias("members"))
-               .where("exists(members, m -> m.room > 0)").select("one", "other", "members")
-               .mapInArrow(_alike(words - NGRAM + 1, least), "key bigint, id bigint, at int, first_id bigint, first_at int"))
-        order = Window.partitionBy(*place).orderBy("first_id", "first_at")
-        met = work.store(met.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= room), f"alike-{turn}")
-        if met.isEmpty():
-            return found
-        found.append(_compared(texts, met.select("id", "at", F.struct(F.col("first_id").alias("id"), F.col("first_at").alias("at"))
-                                                 .alias("first")), work, f"alike-{turn}", words - NGRAM + 1, similarity))
-        state = work.store(_outside(met.groupBy(*place).agg(F.max("first_id").alias("tried")),
-                                    found[-1].select("doc_id", "start", "end"), "at", f"at + {SEED}"), f"open-{turn}")
-        room *= 16
+    places = work.store(members.join(broadcast_if_small(lists), "key").join(
+        broadcast_if_small(still.withColumn("open", F.lit(True))), place, "left").groupBy("id").agg(
+        F.collect_set(F.struct("key", "at", "sheets", F.coalesce("open", F.lit(False)).alias("open"))).alias("places")), "places")
+    around = (texts.join(broadcast_if_small(places), F.col("doc_id") == F.col("id")).select("id", "places", "text")
+              .mapInArrow(_surroundings(2 * words), "key bigint, id bigint, at int, sheets int, open boolean, around binary")
+              .withColumn("sheet", F.expr("pmod(hash(id, at), sheets)")).withColumn("with", F.explode(F.expr("sequence(0, sheets - 1)"))))
+    width = words - NGRAM + 1
+    met = (around.groupBy("key", F.least("sheet", "with").alias("one"), F.greatest("sheet", "with").alias("other"))
+           .agg(F.collect_list(F.struct("key", "id", "at", "sheet", "open", "around")).alias("members"))
+           .where("exists(members, m -> m.open)").select("one", "other", "members")
+           .mapInArrow(_alike(2 * words, width, similarity), "key bigint, id bigint, at int, lack int, first_id bigint, first_at int"))
+    met = work.store(met.groupBy(*place).agg(F.min(F.struct("lack", F.col("first_id").alias("id"), F.col("first_at").alias("at"))).alias("first")),
+                     "alike")
+    return _compared(texts, met, work, "alike", width, similarity)
 
 
 def _copies(texts: DataFrame, work: Workspace) -> DataFrame:
@@ -472,7 +594,7 @@ def repeated_passages(documents: DataFrame, words: int = WORDS, similarity: floa
     more = _compared(texts, again, work, "whole", width, similarity)
 
     spans = work.store(found.unionAll(more).select("doc_id", "start", "end").distinct(), "all-spans")
-    for part in (more, whole_texts, *_met_later(texts, members, spans, work, words, similarity)):
+    for part in (more, whole_texts, _met_later(texts, members, spans, work, words, similarity)):
         found = found.unionAll(part)
     return found.distinct()
 

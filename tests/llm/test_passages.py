@@ -6,7 +6,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 
-from ratewise.llm.passages import compact_windows, repeated_passages, shared_passages
+from ratewise.llm.passages import CommonRuns, _chained, _lacking, compact_windows, repeated_passages, shared_passages
 from tests.conftest import data_dir
 
 
@@ -29,6 +29,31 @@ def test_windows_equal_a_full_search():
         assert list(zip(*(x.tolist() for x in compact_windows(values, offsets, 7)))) == expect
 
 
+def test_runs_found_once_equal_a_search_from_each_place():
+    rng = np.random.default_rng(11)
+    for _ in range(20):
+        a = rng.integers(1, 10**6, 400).astype(np.uint64)
+        b = np.delete(a, rng.integers(0, 400, 5))
+        b[rng.integers(0, len(b), 5)] = 0
+        back, on = CommonRuns.of(a, b)
+        for at in np.flatnonzero(np.isin(b, a))[::40].tolist():
+            first = int(np.flatnonzero(a == b[at])[0])
+            assert on.chained(first, at, 4.0, 300).tolist() == _chained(a[first:], b[at:], 4.0, 300).tolist()
+            assert (back.chained(len(a) - first, len(b) - at, 4.0, 300).tolist()
+                    == _chained(a[:first][::-1], b[:at][::-1], 4.0, 300).tolist())
+
+
+def test_equal_ngrams_in_another_order_are_no_passage():
+    """Made-up surroundings of a window of 20 n-grams: one gap leaves a passage, parts that change places leave none."""
+    own = np.arange(2, 202, dtype=np.uint32)
+    edited, moved = own.copy(), own.copy()
+    edited[120:125] = 10**6 + np.arange(5)
+    moved[80:100], moved[120:140] = own[120:140], own[80:100]
+    moved[:80], moved[140:] = 10**7 + np.arange(80), 10**8 + np.arange(60)
+    lack = _lacking(np.stack((own, own)), np.stack((edited, moved)), np.array([195, 60]), 100, 46, 4.0)
+    assert lack[0] == 0 and lack[1] == np.inf
+
+
 def test_known_passages(spark):
     """Made-up random words around one shared passage, whole, edited or too short."""
     rng = np.random.default_rng(4)
